@@ -38,21 +38,25 @@ def entity_with_latest_trail(entity: DataFrame, trail: DataFrame, trail_cols: tu
     return entity.join(b, entity.tinsid == b.b_tinsid, "left")
 
 
+def named(cols: dict[str, Column]) -> list[Column]:
+    return [c.alias(n) for n, c in cols.items()]
+
+
 def clean_entity_cols(tpctrl: Column, tp: Column, tp2: Column, street: Column, street2: Column,
-                      dt_dod: Column) -> list[Column]:
-    return [
-        F.when(tpctrl.isin(*BLANKED_CONTROLS), F.lit(" ")).otherwise(tpctrl).alias("tpctrl"),
-        F.substring(tp, 1, DISPLAY_WIDTH).alias("tp"),
-        F.substring(tp2, 1, DISPLAY_WIDTH).alias("tp2"),
-        F.substring(street, 1, DISPLAY_WIDTH).alias("street"),
-        F.coalesce(street2, F.lit(" ")).alias("street2"),
-        F.coalesce(dt_dod, sentinel_ts()).alias("dt_dod"),
-    ]
+                      dt_dod: Column) -> dict[str, Column]:
+    return {
+        "tpctrl": F.when(tpctrl.isin(*BLANKED_CONTROLS), F.lit(" ")).otherwise(tpctrl),
+        "tp": F.substring(tp, 1, DISPLAY_WIDTH),
+        "tp2": F.substring(tp2, 1, DISPLAY_WIDTH),
+        "street": F.substring(street, 1, DISPLAY_WIDTH),
+        "street2": F.coalesce(street2, F.lit(" ")),
+        "dt_dod": F.coalesce(dt_dod, sentinel_ts()),
+    }
 
 
 def clean_entity(entity: DataFrame) -> DataFrame:
-    return entity.select("tinsid", *clean_entity_cols(
-        F.col("tpctrl"), F.col("tp"), F.col("tp2"), F.col("street"), F.col("street2"), F.col("dt_dod")))
+    return entity.select("tinsid", *named(clean_entity_cols(
+        F.col("tpctrl"), F.col("tp"), F.col("tp2"), F.col("street"), F.col("street2"), F.col("dt_dod"))))
 
 
 CLEAN_ENTITY_SQL = """
@@ -90,25 +94,25 @@ FROM case_entity
 """
 
 
-def trail_default_cols(p: str = "") -> list[Column]:
+def trail_default_cols(p: str = "") -> dict[str, Column]:
     def c(name: str) -> Column:
         return F.col(f"{p}{name}")
 
     zero = F.lit(0).cast(DEC)
-    return [
-        F.coalesce(c("tdacnt"), F.lit(0)).alias("tdacnt"),
-        F.coalesce(c("tdicnt"), F.lit(0)).alias("tdicnt"),
-        F.coalesce(c("tdacnt") + c("tdicnt"), F.lit(0)).alias("modcnt"),
-        F.coalesce(c("fldhrs"), zero).alias("fldhrs"),
-        F.coalesce(c("emphrs"), zero).alias("emphrs"),
-        F.coalesce(c("hrs"), zero).alias("hrs"),
-        F.coalesce(c("proid"), F.lit(0).cast("bigint")).alias("proid"),
-        F.coalesce(c("naicscd"), F.lit(" ")).alias("naicscd"),
-    ]
+    return {
+        "tdacnt": F.coalesce(c("tdacnt"), F.lit(0)),
+        "tdicnt": F.coalesce(c("tdicnt"), F.lit(0)),
+        "modcnt": F.coalesce(c("tdacnt") + c("tdicnt"), F.lit(0)),
+        "fldhrs": F.coalesce(c("fldhrs"), zero),
+        "emphrs": F.coalesce(c("emphrs"), zero),
+        "hrs": F.coalesce(c("hrs"), zero),
+        "proid": F.coalesce(c("proid"), F.lit(0).cast("bigint")),
+        "naicscd": F.coalesce(c("naicscd"), F.lit(" ")),
+    }
 
 
 def trail_defaults(trail: DataFrame) -> DataFrame:
-    return trail.select("row_id", *trail_default_cols())
+    return trail.select("row_id", *named(trail_default_cols()))
 
 
 TRAIL_DEFAULTS_SQL = """
@@ -141,21 +145,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY tinsid, org ORDER BY extrdt DESC
 
 
 def effort_cols(org: Column, ccphrs: Column, ccptouch: Column, tothrs: Column, emphrs: Column,
-                tottouch: Column, emptouch: Column) -> list[Column]:
+                tottouch: Column, emptouch: Column) -> dict[str, Column]:
     zero = F.lit(0).cast(DEC)
     own = org == OWN_FIGURES_ORG
-    return [
-        F.when(own, ccphrs).otherwise(F.greatest(F.coalesce(tothrs, zero), F.coalesce(emphrs, zero)))
-        .cast(DEC).alias("tothrs_out"),
-        F.when(own, ccptouch).otherwise(greatest_strict(tottouch, emptouch)).alias("tottouch_out"),
-    ]
+    return {
+        "tothrs": F.when(own, ccphrs).otherwise(
+            F.greatest(F.coalesce(tothrs, zero), F.coalesce(emphrs, zero))).cast(DEC),
+        "tottouch": F.when(own, ccptouch).otherwise(greatest_strict(tottouch, emptouch)),
+    }
 
 
 def effort_totals(entity: DataFrame, trail: DataFrame) -> DataFrame:
     j = entity_with_latest_trail(entity, trail, ("org", "emphrs", "emptouch", "row_id"))
-    return j.select("tinsid", F.col("b_org").alias("org"), *effort_cols(
-        F.col("b_org"), F.col("ccphrs"), F.col("ccptouch"), F.col("tothrs"), F.col("b_emphrs"),
-        F.col("tottouch"), F.col("b_emptouch")))
+    cols = effort_cols(F.col("b_org"), F.col("ccphrs"), F.col("ccptouch"), F.col("tothrs"), F.col("b_emphrs"),
+                       F.col("tottouch"), F.col("b_emptouch"))
+    return j.select("tinsid", F.col("b_org").alias("org"), cols["tothrs"].alias("tothrs_out"),
+                    cols["tottouch"].alias("tottouch_out"))
 
 
 _LATEST_PER_ORG_SQL = """
@@ -175,19 +180,19 @@ FROM case_entity e LEFT JOIN {_LATEST_PER_ORG_SQL} b ON b.tinsid = e.tinsid
 """
 
 
-def segment_indicator_cols(segind: Column, ageind: Column, pyrind: Column, rptind: Column) -> list[Column]:
+def segment_indicator_cols(segind: Column, ageind: Column, pyrind: Column, rptind: Column) -> dict[str, Column]:
     seg = in_segment(segind)
-    return [
-        F.when(seg, ageind).otherwise(F.lit("C")).alias("ageind"),
-        F.when(seg, pyrind).otherwise(F.lit(0)).alias("pyrind"),
-        F.when(seg, rptind).otherwise(F.lit("F")).alias("rptind"),
-    ]
+    return {
+        "ageind": F.when(seg, ageind).otherwise(F.lit("C")),
+        "pyrind": F.when(seg, pyrind).otherwise(F.lit(0)),
+        "rptind": F.when(seg, rptind).otherwise(F.lit("F")),
+    }
 
 
 def segment_indicators(entity: DataFrame, trail: DataFrame) -> DataFrame:
     j = entity_with_latest_trail(entity, trail, ("org", "segind", "row_id"))
-    return j.select("tinsid", F.col("b_org").alias("org"), *segment_indicator_cols(
-        F.col("b_segind"), F.col("ageind"), F.col("pyrind"), F.col("rptind")))
+    return j.select("tinsid", F.col("b_org").alias("org"), *named(segment_indicator_cols(
+        F.col("b_segind"), F.col("ageind"), F.col("pyrind"), F.col("rptind"))))
 
 
 SEGMENT_INDICATORS_SQL = f"""
@@ -206,11 +211,11 @@ RANK_WIDTH = 4
 def risk_rank_col(risk: Column, arisk: Column) -> Column:
     text = F.concat(F.coalesce(risk.cast("string"), F.lit(str(DEFAULT_RISK))),
                     F.coalesce(arisk, F.lit(DEFAULT_RISK_LETTER)))
-    return F.lpad(text, RANK_WIDTH, " ").alias("arank")
+    return F.lpad(text, RANK_WIDTH, " ")
 
 
 def risk_rank(entity: DataFrame) -> DataFrame:
-    return entity.select("tinsid", risk_rank_col(F.col("risk"), F.col("arisk")))
+    return entity.select("tinsid", risk_rank_col(F.col("risk"), F.col("arisk")).alias("arank"))
 
 
 RISK_RANK_SQL = """
@@ -220,19 +225,19 @@ FROM (SELECT tinsid, coalesce(CAST(risk AS VARCHAR), '399') || coalesce(NULLIF(a
 """
 
 
-def indicator_label_cols(ind_941: Column, pdtind: Column, lfiind: Column) -> list[Column]:
-    return [
-        F.when(ind_941 == 0, F.lit("No")).otherwise(F.lit("Yes")).alias("formatted_ind_941"),
-        F.when(only_digits(pdtind), pdtind.try_cast("int")).alias("cauind"),
-        F.when(lfiind.isNull(), F.lit(0)).when(only_digits(lfiind), lfiind.try_cast("int")).alias("lfiind"),
-    ]
+def indicator_label_cols(ind_941: Column, pdtind: Column, lfiind: Column) -> dict[str, Column]:
+    return {
+        "formatted_ind_941": F.when(ind_941 == 0, F.lit("No")).otherwise(F.lit("Yes")),
+        "cauind": F.when(only_digits(pdtind), pdtind.try_cast("int")),
+        "lfiind": F.when(lfiind.isNull(), F.lit(0)).when(only_digits(lfiind), lfiind.try_cast("int")),
+    }
 
 
 def indicator_labels(entity: DataFrame, indicators: DataFrame) -> DataFrame:
     e = entity.select(F.col("tinsid").alias("_e_tinsid"), "pdtind", F.col("lfiind").alias("_e_lfiind"))
     j = indicators.join(e, indicators.tinsid == e._e_tinsid, "inner")
     return j.select("tinsid", "tinfs", "ind_941",
-                    *indicator_label_cols(F.col("ind_941"), F.col("pdtind"), F.col("_e_lfiind")))
+                    *named(indicator_label_cols(F.col("ind_941"), F.col("pdtind"), F.col("_e_lfiind"))))
 
 
 INDICATOR_LABELS_SQL = """

@@ -100,8 +100,8 @@ WITH g AS (
 SELECT g.tinsid, g.roid, g.seg_match,
        (SELECT min(t.row_id) FROM assign_trail t
          WHERE t.tinsid = g.tinsid AND t.roid = g.roid AND t.extrdt = g.d) AS row_id,
-       (SELECT arg_min(t.status, t.row_id) FROM assign_trail t
-         WHERE t.tinsid = g.tinsid AND t.roid = g.roid AND t.extrdt = g.d) AS status
+       (SELECT t.status FROM assign_trail t
+         WHERE t.tinsid = g.tinsid AND t.roid = g.roid AND t.extrdt = g.d ORDER BY t.row_id LIMIT 1) AS status
 FROM g
 WHERE EXISTS (SELECT 1 FROM assign_trail t WHERE t.tinsid = g.tinsid AND t.roid = g.roid AND t.extrdt = g.d)
 """
@@ -155,10 +155,11 @@ WITH g AS (
          coalesce(max(extrdt), TIMESTAMP '1900-01-01 00:00:00') AS d
   FROM assign_trail GROUP BY ALL)
 SELECT a.actsid, a.roid, a.mft,
-       coalesce((SELECT arg_min(t.status, t.row_id) FROM g JOIN assign_trail t
+       coalesce((SELECT t.status FROM g JOIN assign_trail t
                    ON t.tinsid = g.tinsid AND t.roid = g.roid AND t.extrdt = g.d
                   WHERE g.tinsid = a.actsid AND g.roid = a.roid
-                    AND g.seg_match = CASE WHEN a.mft = 0 THEN 0 ELSE 1 END), 'P') AS status
+                    AND g.seg_match = CASE WHEN a.mft = 0 THEN 0 ELSE 1 END
+                  ORDER BY t.row_id LIMIT 1), 'P') AS status
 FROM case_activity a
 """
 
