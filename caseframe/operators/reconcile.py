@@ -138,3 +138,43 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], cols: Sequ
                     F.when(F.col("_c.check").isin("left_rows", "right_rows"),
                            F.col("left_rows") == F.col("right_rows"))
                     .otherwise(F.col("_c.n") == 0).alias("passed")))
+
+
+# -- reference SQL over the entity table and its replica ----------------------
+
+def _entity_columns() -> list[tuple[str, str]]:
+    from caseframe.sources.catalog import table_schema
+    return [(f.name, f.dataType.simpleString()) for f in table_schema("case_entity").fields]
+
+
+def _norm(c: str, t: str, q: str = "") -> str:
+    return f"NULLIF({q}{c}, '')" if t == "string" else f"{q}{c}"
+
+
+def replica_reconcile_sql(excluded: tuple[str, ...] = ("tinsid", "arisk", "grade")) -> str:
+    cols = [(c, t) for c, t in _entity_columns() if c not in excluded]
+    differs = " OR ".join(f"{_norm(c, t, 'l.')} IS DISTINCT FROM {_norm(c, t, 'r.')}" for c, t in cols)
+    return f"""
+WITH n AS (
+  SELECT 'left_rows' AS "check", (SELECT count(*) FROM case_entity) AS n, 1 AS o
+  UNION ALL SELECT 'right_rows', (SELECT count(*) FROM entity_replica), 2
+  UNION ALL SELECT 'left_only', (SELECT count(*) FROM (SELECT tinsid FROM case_entity
+                                                      EXCEPT SELECT tinsid FROM entity_replica)), 3
+  UNION ALL SELECT 'right_only', (SELECT count(*) FROM (SELECT tinsid FROM entity_replica
+                                                       EXCEPT SELECT tinsid FROM case_entity)), 4
+  UNION ALL SELECT 'value_diff', (SELECT count(DISTINCT l.tinsid) FROM case_entity l
+                                  JOIN entity_replica r ON r.tinsid = l.tinsid WHERE {differs}), 5)
+SELECT "check", CAST(n AS BIGINT) AS n,
+       CASE WHEN o <= 2 THEN (SELECT count(*) FROM case_entity) = (SELECT count(*) FROM entity_replica)
+            ELSE n = 0 END AS passed
+FROM n
+"""
+
+
+def table_minus_sql(excluded: tuple[str, ...] = ("tinsid", "arisk", "grade")) -> str:
+    cols = ", ".join(f"{_norm(c, t)} AS {c}" for c, t in _entity_columns() if c not in excluded)
+    return f"SELECT DISTINCT {cols} FROM case_entity EXCEPT SELECT {cols} FROM entity_replica"
+
+
+REPLICA_RECONCILE_SQL = replica_reconcile_sql()
+TABLE_MINUS_SQL = table_minus_sql()

@@ -12,7 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from caseframe.operators import derive, filters, history, joins, logs, lookups, reconcile, roles, rollup, stats
 from caseframe.operators import trail_match as tm
@@ -398,7 +398,7 @@ def write_activity_layout(activity: DataFrame, target: str) -> None:
 
 def read_activity_layout(spark: SparkSession, target: str, year: int | None = None) -> DataFrame:
     """Read the laid-out activities; ``year`` prunes to that year's folder."""
-    df = spark.read.schema(table_schema("case_activity").add(LAYOUT_YEAR, "int")).parquet(target)
+    df = spark.read.schema(table_schema("case_activity").add(LAYOUT_YEAR, IntegerType())).parquet(target)
     if year is not None:
         df = df.filter(F.col(LAYOUT_YEAR) == year)
     return df.drop(LAYOUT_YEAR)
@@ -408,3 +408,15 @@ def activity_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = work_path(spark, "activity_layout")
     write_activity_layout(_t(spark, tables_dir).activity, target)
     return empty_to_null(read_activity_layout(spark, target))
+
+
+def _normalised_select(table: str, cols: list[str] | None = None) -> str:
+    schema = table_schema(table)
+    names = cols or schema.fieldNames()
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    return ", ".join(f"NULLIF({c}, '') AS {c}" if types[c] == "string" else c for c in names)
+
+
+ENTITY_INGEST_SQL = (f"SELECT {_normalised_select('case_entity', ['tinsid', 'tp', 'tpctrl', 'street2', 'zipcde', 'totassd', 'extrdt'])} "
+                     "FROM case_entity")
+ACTIVITY_LAYOUT_SQL = f"SELECT {_normalised_select('case_activity')} FROM case_activity"
