@@ -354,8 +354,9 @@ def table_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.table_profile(_t(spark, tables_dir).entity)
 
 
-def column_stats_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
+def column_stats_approx_job(spark: SparkSession, tables_dir: str, empty_as_null: bool = False) -> DataFrame:
+    """Sketched statistics of the largest tables, describing the stored values (``''`` kept by default)."""
+    t = Tables(spark, tables_dir, empty_as_null=empty_as_null)
     return stats.column_stats_approx({"module_balance": t.balance, "case_activity": t.activity})
 
 

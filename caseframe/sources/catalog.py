@@ -8,9 +8,13 @@ empty string into NULL in every string column (the source database stores
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (
+    DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 # Declared column lists of the case tables, in file order.
 TABLE_DDL: dict[str, str] = {
@@ -69,9 +73,21 @@ TABLE_DDL: dict[str, str] = {
 TABLE_DDL["entity_replica"] = TABLE_DDL["case_entity"]
 
 
+_TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(), "TIMESTAMP_NTZ": TimestampNTZType()}
+
+
+def _field_type(text: str):
+    m = re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", text)
+    return DecimalType(int(m.group(1)), int(m.group(2))) if m else _TYPES[text]
+
+
 def table_schema(name: str) -> StructType:
-    """The declared StructType of a case table."""
-    return StructType.fromDDL(TABLE_DDL[name])
+    """The declared StructType of a case table (built without a running session)."""
+    fields = []
+    for item in re.split(r",\s*(?![^()]*\))", TABLE_DDL[name]):
+        col, typ = item.strip().split(" ", 1)
+        fields.append(StructField(col, _field_type(typ.strip()), True))
+    return StructType(fields)
 
 
 def table_path(root: str, name: str) -> str:

@@ -1,0 +1,95 @@
+"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+
+import pytest
+
+from caseframe.operators import derive, filters, history, joins, logs, lookups, reconcile, roles, rollup, stats
+from caseframe.operators import trail_match as tm
+from caseframe.plans import jobs, snapshot
+
+from tests.helpers import assert_same
+
+CASES = [
+    ("assignee_range_filter", jobs.assignee_range_filter_job, filters.ASSIGNEE_RANGE_FILTER_SQL, False),
+    ("hierarchy_filter", jobs.hierarchy_filter_job, filters.HIERARCHY_FILTER_SQL, False),
+    ("recency_filter", jobs.recency_filter_job, filters.RECENCY_FILTER_SQL, False),
+    ("role_lookup", jobs.role_lookup_job, filters.ROLE_LOOKUP_SQL, True),
+    ("log_search", jobs.log_search_job, filters.LOG_SEARCH_SQL, False),
+    ("session_triage", jobs.session_triage_job, filters.SESSION_TRIAGE_SQL, True),
+    ("invalid_date_scan", jobs.invalid_date_scan_job, filters.INVALID_DATE_SCAN_SQL, False),
+    ("suspect_trails", jobs.suspect_trails_job, tm.SUSPECT_TRAILS_SQL, False),
+    ("clean_entity", jobs.clean_entity_job, derive.CLEAN_ENTITY_SQL, False),
+    ("normalize_postal_code", jobs.normalize_postal_code_job, derive.NORMALIZE_POSTAL_CODE_SQL, False),
+    ("trail_defaults", jobs.trail_defaults_job, derive.TRAIL_DEFAULTS_SQL, False),
+    ("closed_date", jobs.closed_date_job, derive.CLOSED_DATE_SQL, False),
+    ("effort_totals", jobs.effort_totals_job, derive.EFFORT_TOTALS_SQL, False),
+    ("segment_indicators", jobs.segment_indicators_job, derive.SEGMENT_INDICATORS_SQL, False),
+    ("risk_rank", jobs.risk_rank_job, derive.RISK_RANK_SQL, False),
+    ("indicator_labels", jobs.indicator_labels_job, derive.INDICATOR_LABELS_SQL, False),
+    ("latest_trail", jobs.latest_trail_job, history.LATEST_TRAIL_SQL, False),
+    ("latest_extract_by_segment", jobs.latest_extract_by_segment_job, history.LATEST_EXTRACT_BY_SEGMENT_SQL, False),
+    ("max_assignment_by_segment", jobs.max_assignment_by_segment_job, history.MAX_ASSIGNMENT_BY_SEGMENT_SQL, False),
+    ("status_by_segment", jobs.status_by_segment_job, history.STATUS_BY_SEGMENT_SQL, False),
+    ("status_tie_audit", jobs.status_tie_audit_job, history.STATUS_TIE_AUDIT_SQL, False),
+    ("resolve_status", jobs.resolve_status_job, history.RESOLVE_STATUS_SQL, False),
+    ("latest_assignment_date", jobs.latest_assignment_date_job, history.LATEST_ASSIGNMENT_DATE_SQL, False),
+    ("entity_activity_join", jobs.entity_activity_join_job, joins.ENTITY_ACTIVITY_JOIN_SQL, False),
+    ("attach_latest_trail", jobs.attach_latest_trail_job, joins.ATTACH_LATEST_TRAIL_SQL, False),
+    ("attach_indicators", jobs.attach_indicators_job, joins.ATTACH_INDICATORS_SQL, False),
+    ("min_selection_code", jobs.min_selection_code_job, joins.MIN_SELECTION_CODE_SQL, False),
+    ("attach_due_date", jobs.attach_due_date_job, lookups.ATTACH_DUE_DATE_SQL, False),
+    ("max_due_date", jobs.max_due_date_job, lookups.MAX_DUE_DATE_SQL, False),
+    ("pyrent_flag", jobs.pyrent_flag_job, joins.PYRENT_FLAG_SQL, False),
+    ("module_rollup", jobs.module_rollup_job, rollup.MODULE_ROLLUP_SQL, False),
+    ("request_rollup", jobs.request_rollup_job, rollup.REQUEST_ROLLUP_SQL, False),
+    ("count_parity", jobs.count_parity_job, reconcile.COUNT_PARITY_SQL, False),
+    ("key_diff", jobs.key_diff_job, reconcile.KEY_DIFF_SQL, False),
+    ("replica_reconcile", jobs.replica_reconcile_job, reconcile.REPLICA_RECONCILE_SQL, False),
+    ("table_minus", jobs.table_minus_job, reconcile.TABLE_MINUS_SQL, False),
+    ("role_conflicts", jobs.role_conflicts_job, roles.ROLE_CONFLICTS_SQL, True),
+    ("role_conflicts_mixed", jobs.role_conflicts_mixed_job, roles.ROLE_CONFLICTS_MIXED_SQL, True),
+    ("role_details", jobs.role_details_job, roles.ROLE_DETAILS_SQL, False),
+    ("role_details_truncated", jobs.role_details_truncated_job, roles.ROLE_DETAILS_TRUNCATED_SQL, False),
+    ("role_state_audit", jobs.role_state_audit_job, roles.ROLE_STATE_AUDIT_SQL, False),
+    ("current_role", jobs.current_role_job, roles.CURRENT_ROLE_SQL, False),
+    ("trail_match", jobs.trail_match_job, tm.TRAIL_MATCH_SQL, False),
+    ("trail_match_dated", jobs.trail_match_dated_job, tm.TRAIL_MATCH_DATED_SQL, False),
+    ("rank_trail_candidates", jobs.rank_trail_candidates_job, tm.RANK_TRAIL_CANDIDATES_SQL, False),
+    ("session_fanout", jobs.session_fanout_job, stats.SESSION_FANOUT_SQL, False),
+    ("table_profile", jobs.table_profile_job, stats.TABLE_PROFILE_SQL, False),
+    ("activity_status_slice", jobs.activity_status_slice_job, snapshot.ACTIVITY_STATUS_SLICE_SQL, False),
+    ("age_histogram", jobs.age_histogram_job, snapshot.AGE_HISTOGRAM_SQL, True),
+    ("slice_parity_report", jobs.slice_parity_report_job, snapshot.SLICE_PARITY_REPORT_SQL, True),
+    ("log_runs", jobs.log_runs_job, logs.LOG_RUNS_SQL, False),
+    ("run_messages", jobs.run_messages_job, logs.RUN_MESSAGES_SQL, False),
+    ("run_tail", jobs.run_tail_job, logs.RUN_TAIL_SQL, False),
+    ("run_summary", jobs.run_summary_job, logs.RUN_SUMMARY_SQL, False),
+    ("runs_with_error", jobs.runs_with_error_job, logs.RUNS_WITH_ERROR_SQL, False),
+    ("failed_runs", jobs.failed_runs_job, logs.FAILED_RUNS_SQL, False),
+    ("daily_failed_runs", jobs.daily_failed_runs_job, logs.DAILY_FAILED_RUNS_SQL, False),
+    ("entity_ingest", jobs.entity_ingest_job, jobs.ENTITY_INGEST_SQL, False),
+    ("activity_layout", jobs.activity_layout_job, jobs.ACTIVITY_LAYOUT_SQL, False),
+    ("suspect_trail_export", jobs.suspect_trail_export_job, tm.SUSPECT_TRAILS_SQL, False),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_small(spark, sf001, name, job, sql, ordered):
+    assert_same(job(spark, sf001), sql, sf001, ordered)
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_odd_rows(spark, odd, name, job, sql, ordered):
+    """The odd tables carry NULLs, repeated rows and repeated keys."""
+    assert_same(job(spark, odd), sql, odd, ordered)
+
+
+def test_approx_distinct_within_tolerance(spark, sf001):
+    from tests.helpers import duck
+    got = jobs.column_stats_approx_job(spark, sf001).collect()
+    c = duck(sf001)
+    assert len(got) == 5 + 23
+    for r in got:
+        exact, nulls, rows = c.execute(
+            f'SELECT count(DISTINCT "{r.column}"), count(*) - count("{r.column}"), count(*) FROM {r.table}').fetchall()[0]
+        assert r.nulls == nulls and r.rows == rows
+        assert abs(r.distinct_est - exact) <= 0.05 * exact + 1, (r.table, r.column, r.distinct_est, exact)
