@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # The snapshot row is about 150 columns wide before its final projection;
+    # keep whole-stage code generation on for it (the default stops at 100).
+    "spark.sql.codegen.maxFields": "1000",
 }
 
 
