@@ -108,10 +108,14 @@ def value_diff(left: DataFrame, right: DataFrame, keys: Sequence[str], cols: Seq
 
 
 def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Five checks in one pass: row counts, keys on one side only, and keys whose values differ.
+    """Five checks: row counts, keys on one side only, and keys whose values differ.
 
     Rows: ``check``, ``n``, ``passed``.  Values compare NULL-equal-NULL, and
     NULL differs from a blank and from any value.  Keys match null-safely.
+    The value comparison is one full outer join on the key; its per-row
+    flags are computed once and reduced by one group-by on the key, so each
+    key counts once however often it repeats.  Row counts come from a
+    key-only scan of each side.
     """
     keys, cols = list(keys), [c for c in cols if c not in keys]
     l = left.select(*[F.col(k).alias(f"_lk_{k}") for k in keys], F.lit(True).alias("_lp"),
@@ -122,22 +126,24 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], cols: Sequ
     for k in keys:
         eq = l[f"_lk_{k}"].eqNullSafe(r[f"_rk_{k}"])
         cond = eq if cond is None else cond & eq
-    j = l.join(r, cond, "full_outer")
     lp, rp = F.col("_lp").isNotNull(), F.col("_rp").isNotNull()
-    key = F.struct(*[F.coalesce(F.col(f"_lk_{k}"), F.col(f"_rk_{k}")).alias(k) for k in keys])
-    differs = lp & rp & any_differs(cols)
-    agg = j.agg(
-        F.count_if(lp).alias("left_rows"), F.count_if(rp).alias("right_rows"),
-        F.count_distinct(F.when(lp & ~rp, key)).alias("left_only"),
-        F.count_distinct(F.when(rp & ~lp, key)).alias("right_only"),
-        F.count_distinct(F.when(differs, key)).alias("value_diff"))
-    checks = F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("n"))
-                       for n in ("left_rows", "right_rows", "left_only", "right_only", "value_diff")])
-    return (agg.select("left_rows", "right_rows", F.explode(checks).alias("_c"))
-            .select("_c.check", "_c.n",
-                    F.when(F.col("_c.check").isin("left_rows", "right_rows"),
-                           F.col("left_rows") == F.col("right_rows"))
-                    .otherwise(F.col("_c.n") == 0).alias("passed")))
+    flags = l.join(r, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"_lk_{k}"), F.col(f"_rk_{k}")).alias(k) for k in keys],
+        lp.alias("_in_l"), rp.alias("_in_r"), F.coalesce(lp & rp & any_differs(cols), F.lit(False)).alias("_diff"))
+    per_key = flags.groupBy(*keys).agg(F.max("_in_l").alias("_l"), F.max("_in_r").alias("_r"),
+                                       F.max("_diff").alias("_d"))
+    key_checks = per_key.agg(F.count_if(F.col("_l") & ~F.col("_r")).alias("left_only"),
+                             F.count_if(F.col("_r") & ~F.col("_l")).alias("right_only"),
+                             F.count_if(F.col("_d")).alias("value_diff"))
+    key_rows = key_checks.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("n"), (F.col(n) == 0).alias("passed"))
+        for n in ("left_only", "right_only", "value_diff")])).alias("_c")).select("_c.*")
+    counts = count_parity(left.select(*keys), right.select(*keys))
+    count_rows = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("n"),
+                 (F.col("left_rows") == F.col("right_rows")).alias("passed"))
+        for n in ("left_rows", "right_rows")])).alias("_c")).select("_c.*")
+    return count_rows.unionByName(key_rows)
 
 
 # -- reference SQL over the entity table and its replica ----------------------

@@ -30,6 +30,15 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def _batch_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load job's log lines; the container filter is pushed into the scan."""
+    return _t(spark, tables_dir).table("logs", where=F.col("container_name") == logs.BATCH_CONTAINER)
+
+
+def _org_trail(spark: SparkSession, tables_dir: str, orgs) -> DataFrame:
+    return _t(spark, tables_dir).table("trail", where=F.col("org").isin(list(orgs)))
+
+
 # -- filters -----------------------------------------------------------------
 
 def assignee_range_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,11 +63,12 @@ def role_lookup_job(spark: SparkSession, tables_dir: str, user: str = "00601") -
 
 
 def log_search_job(spark: SparkSession, tables_dir: str, as_of: str = "2024-06-10 09:00:00") -> DataFrame:
-    return filters.log_search(_t(spark, tables_dir).logs, as_of=as_of).select("seq", "ts", "pod", "raw")
+    return filters.log_search(_batch_logs(spark, tables_dir), as_of=as_of).select("seq", "ts", "pod", "raw")
 
 
 def session_triage_job(spark: SparkSession, tables_dir: str, sql_id: str = "7qh2kx9mzv0ab") -> DataFrame:
-    return filters.session_triage(_t(spark, tables_dir).sessions, sql_id).select(
+    sessions = _t(spark, tables_dir).table("sessions", where=F.col("sql_id") == sql_id)
+    return filters.session_triage(sessions, sql_id).select(
         "sample_time", "sid", "serial", "logon_time", "machine", "program", "status", "event")
 
 
@@ -66,9 +76,9 @@ def invalid_date_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.invalid_date_scan(_t(spark, tables_dir).requests, "request_id", ["assndt"])
 
 
-def suspect_trails_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def suspect_trails_job(spark: SparkSession, tables_dir: str, orgs=("CF", "AD", "CP")) -> DataFrame:
     t = _t(spark, tables_dir)
-    return tm.suspect_trails(t.trail, t.activity)
+    return tm.suspect_trails(_org_trail(spark, tables_dir, orgs), t.activity, orgs=orgs)
 
 
 SUSPECT_TRAIL_SCHEMA = ("row_id BIGINT, tinsid BIGINT, roid BIGINT, status STRING, assnro TIMESTAMP_NTZ, "
@@ -317,31 +327,31 @@ def rank_trail_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame
 # -- logs and sessions -------------------------------------------------------------
 
 def log_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.log_runs(_t(spark, tables_dir).logs)
+    return logs.log_runs(_batch_logs(spark, tables_dir))
 
 
 def run_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.run_messages(_t(spark, tables_dir).logs)
+    return logs.run_messages(_batch_logs(spark, tables_dir))
 
 
 def run_tail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.run_tail(_t(spark, tables_dir).logs)
+    return logs.run_tail(_batch_logs(spark, tables_dir))
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.run_summary(_t(spark, tables_dir).logs)
+    return logs.run_summary(_batch_logs(spark, tables_dir))
 
 
 def runs_with_error_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.runs_with_error(_t(spark, tables_dir).logs)
+    return logs.runs_with_error(_batch_logs(spark, tables_dir))
 
 
 def failed_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.failed_runs(_t(spark, tables_dir).logs)
+    return logs.failed_runs(_batch_logs(spark, tables_dir))
 
 
 def daily_failed_runs_job(spark: SparkSession, tables_dir: str, as_of: str = "2024-06-10 09:00:00") -> DataFrame:
-    return logs.failed_runs(filters.log_search(_t(spark, tables_dir).logs, as_of=as_of))
+    return logs.failed_runs(filters.log_search(_batch_logs(spark, tables_dir), as_of=as_of))
 
 
 def session_fanout_job(spark: SparkSession, tables_dir: str, min_sessions: int = 5) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
@@ -122,23 +122,28 @@ def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType, *,
-               empty_as_null: bool = True, validate: bool = False) -> DataFrame:
+               empty_as_null: bool = True, validate: bool = False, where: Column | None = None) -> DataFrame:
     """Read a Parquet table under a declared schema.
 
     ``validate`` checks the file footer first, so a file with other columns
-    or types fails instead of being read as NULLs.
+    or types fails instead of being read as NULLs.  ``where`` is applied to
+    the stored values before ``''`` becomes NULL, so string predicates reach
+    the Parquet reader as pushed filters; use it only for predicates that
+    reject ``''`` and NULL alike (equality to a non-empty value, a prefix).
     """
     if validate:
         check_schema(spark, path, schema)
     df = spark.read.schema(schema).parquet(path)
+    if where is not None:
+        df = df.filter(where)
     return empty_to_null(df) if empty_as_null else df
 
 
 def read_table(spark: SparkSession, root: str, name: str, *, empty_as_null: bool = True,
-               validate: bool = False) -> DataFrame:
+               validate: bool = False, where: Column | None = None) -> DataFrame:
     """Read the case table ``name`` from the folder ``root``."""
     return scan_table(spark, table_path(root, name), table_schema(name),
-                      empty_as_null=empty_as_null, validate=validate)
+                      empty_as_null=empty_as_null, validate=validate, where=where)
 
 
 class Tables:
@@ -156,9 +161,9 @@ class Tables:
         self.root = root
         self.empty_as_null = empty_as_null
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
         return read_table(self.spark, self.root, self.ALIASES.get(name, name),
-                          empty_as_null=self.empty_as_null)
+                          empty_as_null=self.empty_as_null, where=where)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in self.ALIASES:
