@@ -49,6 +49,7 @@ CASES = [
     ("role_conflicts_mixed", jobs.role_conflicts_mixed_job, roles.ROLE_CONFLICTS_MIXED_SQL, True),
     ("role_details", jobs.role_details_job, roles.ROLE_DETAILS_SQL, False),
     ("role_details_truncated", jobs.role_details_truncated_job, roles.ROLE_DETAILS_TRUNCATED_SQL, False),
+    ("role_conflict_report", jobs.role_conflict_report_job, roles.ROLE_CONFLICT_REPORT_SQL, False),
     ("role_state_audit", jobs.role_state_audit_job, roles.ROLE_STATE_AUDIT_SQL, False),
     ("current_role", jobs.current_role_job, roles.CURRENT_ROLE_SQL, False),
     ("trail_match", jobs.trail_match_job, tm.TRAIL_MATCH_SQL, False),
