@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caseframe.functions.columns import in_segment
 from caseframe.operators.derive import DEC, entity_with_latest_trail, prefixed
 from caseframe.operators.history import latest_trail
-from caseframe.operators.lookups import max_due_date
+from caseframe.operators.lookups import DUE_DATE_MFTS, OPEN_MODULE, attach_due_date, max_due_date
 
 INDICATOR_COUNTS = ("cnt_941", "cnt_941_14", "tdi_cnt_941")
 INDICATOR_BALANCES = ("bal_941", "bal_941_14")
@@ -117,6 +117,28 @@ def pyrent_col(status: str = "b_status", segind: str = "b_segind", casecode: str
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
 
 
+def module_facts(module: DataFrame, due_dates: DataFrame) -> DataFrame:
+    """Per entity, in one pass over its modules: smallest selection code and latest open due date."""
+    eligible = (F.col("status") == OPEN_MODULE) & F.col("mft").isin(list(DUE_DATE_MFTS))
+    return (attach_due_date(module, due_dates)
+            .groupBy(F.col("emodsid").alias("tinsid"))
+            .agg(F.min("selcode").alias("selcode"), F.max(F.when(eligible, F.col("due"))).alias("max_due")))
+
+
+def attach_module_facts(df: DataFrame, module: DataFrame, due_dates: DataFrame, key: str = "actsid",
+                        trail_key: str = "b_tinsid") -> DataFrame:
+    """``selcode`` by the entity and ``max_due`` by the latest trail's entity, from one module aggregate.
+
+    The trail's entity is the activity's own whenever a trail row is attached,
+    so one join on the entity serves both; ``max_due`` is NULL without trail.
+    """
+    m = module_facts(module, due_dates).select(F.col("tinsid").alias("_m_tinsid"), "selcode",
+                                                F.col("max_due").alias("_m_max_due"))
+    j = df.join(m, df[key] == m._m_tinsid, "left")
+    return j.withColumn("max_due", F.when(F.col(trail_key) == F.col(key), F.col("_m_max_due"))).drop(
+        "_m_tinsid", "_m_max_due")
+
+
 def attach_max_due(df: DataFrame, module: DataFrame, due_dates: DataFrame, key: str = "b_tinsid") -> DataFrame:
     md = max_due_date(module, due_dates).select(F.col("tinsid").alias("_p_tinsid"), "max_due")
     return df.join(md, df[key] == md._p_tinsid, "left").drop("_p_tinsid")

@@ -28,7 +28,7 @@ from caseframe.operators.derive import (
 from caseframe.operators.filters import assignee_range_filter
 from caseframe.operators.history import latest_assignment_date, resolve_status, segment_dates, status_by_segment
 from caseframe.operators.joins import (
-    attach_indicators, attach_latest_trail, attach_max_due, entity_activity_join, min_selection_code, pyrent_col,
+    attach_indicators, attach_latest_trail, attach_module_facts, entity_activity_join, pyrent_col,
 )
 from caseframe.operators.lookups import pick_date, queue_date, queue_pick, status_indicator
 
@@ -152,8 +152,7 @@ def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
     dates = segment_dates(t.trail)
     j = resolve_status(j, t.trail, statuses=status_by_segment(t.trail, dates))
     j = latest_assignment_date(j, t.trail, dates=dates, out_col="assnro")
-    j = min_selection_code(j, t.module, key="actsid")
-    j = attach_max_due(j, t.module, t.due_dates, key="b_tinsid")
+    j = attach_module_facts(j, t.module, t.due_dates, key="actsid", trail_key="b_tinsid")
     j = status_indicator(j, answers.status_indicator)
     j = queue_date(j, answers.queue_date)
     j = pick_date(j, answers.pick_date)
