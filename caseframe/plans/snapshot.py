@@ -31,6 +31,7 @@ from caseframe.operators.joins import (
     attach_indicators, attach_latest_trail, attach_module_facts, entity_activity_join, pyrent_col,
 )
 from caseframe.operators.lookups import pick_date, queue_date, queue_pick, status_indicator
+from caseframe.sources.catalog import spread
 
 
 @dataclass
@@ -141,12 +142,7 @@ def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
         a = a.filter(in_hierarchy("roid", *hierarchy))
     if since is not None:
         a = a.filter(F.col("actdt") >= ts_lit(since))
-    # Every join below is keyed by the entity id: partition the activities by it
-    # once, so a shuffled entity or trail join reuses it and a broadcast join
-    # still runs on all cores.
-    parts = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    a = a.repartition(parts, F.col("actsid"))
-    j = entity_activity_join(t.entity, a)
+    j = entity_activity_join(t.entity, spread(a))
     j = attach_indicators(j, t.indicators, key="actsid", tinfs_col="e_tinfs")
     j = attach_latest_trail(j, t.trail, org=org, key="actsid")
     dates = segment_dates(t.trail)

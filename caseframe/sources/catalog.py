@@ -103,6 +103,18 @@ def empty_to_null(df: DataFrame) -> DataFrame:
     ])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores, round-robin.
+
+    A large table already arrives in many file splits and is left alone.  A
+    small one (a single file is a single task) would otherwise run a long
+    chain of broadcast joins on one core.  Round-robin keeps a hot key from
+    landing in one task, which hash partitioning on it would not.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(2 * cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class SchemaMismatch(ValueError):
     """A file's columns or types differ from the declared schema."""
 
