@@ -12,7 +12,7 @@ from typing import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SENTINEL_TS = "1900-01-01 00:00:00"   # the source's stand-in for a missing date
+SENTINEL_TS = "1900-01-01 00:00:00"   # stand-in for a missing date in the case data
 
 SEGMENT_CODES = ("A", "C", "I")        # segind values inside the segment
 

@@ -168,7 +168,7 @@ def latest_assignment_date(activity: DataFrame, trail: DataFrame, dates: DataFra
                            out_col: str = "assnro_out") -> DataFrame:
     """Greatest assignment date in the activity's class under either its ``roid`` or its ``aroid``.
 
-    The correlated OR of the source is split into two equi-joins; Spark's
+    A lookup under either assignee is split into two equi-joins; Spark's
     ``greatest`` skips NULLs, which is exactly the rule here.
     """
     dates = dates if dates is not None else segment_dates(trail)

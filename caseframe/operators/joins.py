@@ -1,9 +1,8 @@
 """Joins of activities to entities, latest trails, indicators and module facts.
 
-Every correlated subquery of the source is rewritten as an aggregate on the
-looked-up side followed by an equi-join; the aggregated side is unique on the
-join key, so no join can multiply activity rows except where the contract
-asks for one row per match.
+Each per-row lookup is an aggregate on the looked-up side followed by an
+equi-join; the aggregated side is unique on the join key, so no join can
+multiply activity rows except where the output is one row per match.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Stored-function answers as lookup joins.
 
-The source calls database functions whose bodies are not available.  Each
-is modelled as a caller-supplied answer table, unique on the call's
+The snapshot needs answers of database functions whose rules live outside
+these tables.  Each is modelled as a caller-supplied answer table, unique on the call's
 arguments, joined to the rows that make the call.  The due-date calendar is
 the one lookup the tables provide.
 """

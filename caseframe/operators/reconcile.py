@@ -51,8 +51,8 @@ SELECT 'right_only' AS side, tinsid FROM (SELECT tinsid FROM entity_replica EXCE
 def any_differs(cols: Sequence[str], lp: str = "l_", rp: str = "r_", nulls_differ: bool = False) -> Column:
     """True when any compared column differs; NULL equals NULL unless ``nulls_differ``.
 
-    ``nulls_differ=True`` is the source's literal ``LNNVL(a = b)``, which
-    also flags two NULLs.
+    ``nulls_differ=True`` treats any comparison involving NULL as a
+    difference, so two NULLs are flagged too.
     """
     cond = None
     for c in cols:
@@ -146,7 +146,7 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], cols: Sequ
     return count_rows.unionByName(key_rows)
 
 
-# -- reference SQL over the entity table and its replica ----------------------
+# -- the same results stated in SQL, run by DuckDB in the tests ---------------
 
 def _entity_columns() -> list[tuple[str, str]]:
     from caseframe.sources.catalog import table_schema

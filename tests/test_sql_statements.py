@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with its result stated in SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
@@ -74,12 +74,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_small(spark, sf001, name, job, sql, ordered):
+def test_matches_sql_small(spark, sf001, name, job, sql, ordered):
     assert_same(job(spark, sf001), sql, sf001, ordered)
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_odd_rows(spark, odd, name, job, sql, ordered):
+def test_matches_sql_odd_rows(spark, odd, name, job, sql, ordered):
     """The odd tables carry NULLs, repeated rows and repeated keys."""
     assert_same(job(spark, odd), sql, odd, ordered)
 
