@@ -116,3 +116,39 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType,
 
 def write_json_report(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
+
+
+# -- the snapshot's storage operations under their workflow names -----------------
+
+SNAPSHOT_PARTITION = "b_org"
+SNAPSHOT_SORT = ("roid", "actdt")
+
+
+def snapshot_layout(df: DataFrame, path: str, partition_cols: Sequence[str] = (SNAPSHOT_PARTITION,),
+                    sort_cols: Sequence[str] = SNAPSHOT_SORT) -> None:
+    """Write a table so organisation, assignee and date filters skip partitions and row groups."""
+    write_table(df, path, partition_cols, sort_cols)
+
+
+def snapshot_refresh(df: DataFrame, target: str) -> str:
+    """Replace the stored snapshot with ``df``; readers see the old or the new version, never a mix."""
+    return write_versioned(df, target, [SNAPSHOT_PARTITION], SNAPSHOT_SORT)
+
+
+def snapshot_refresh_org(df: DataFrame, target: str, org: str) -> None:
+    """Rebuild one organisation's partition of the current snapshot from ``df``; other partitions stay.
+
+    An organisation whose rows are all gone is cleared, because the
+    partition is named rather than inferred from the rows.
+    """
+    overwrite_partition(df, current_path(df.sparkSession, target), SNAPSHOT_PARTITION, org, SNAPSHOT_SORT)
+
+
+def report_export(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write a result for people to read, as CSV with a header or as JSON lines, replacing earlier output."""
+    if fmt == "csv":
+        write_csv_report(df, path)
+    elif fmt == "json":
+        write_json_report(df, path)
+    else:
+        raise ValueError(f"unsupported report format: {fmt}")
