@@ -129,20 +129,27 @@ def snapshot_columns(df: DataFrame) -> DataFrame:
     return df.select(*[cols[c].alias(c) for c in SNAPSHOT_COLUMNS])
 
 
+# Entity columns the joins and lookups use; the rest are attached after them.
+JOIN_ENTITY_COLUMNS = ("tinsid", "tin", "tinfs", "tintt", "assncff", "city")
+
+
 def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
               hierarchy: tuple[int, int] | None = None, since: datetime | None = None) -> DataFrame:
     """The joined snapshot rows before the final projection.
 
     ``org`` filters the trail before the outer join (legacy form);
     ``hierarchy`` = (level, value) and ``since`` filter activities early so
-    the predicates reach the Parquet scan.
+    the predicates reach the Parquet scan.  Only the entity columns the
+    joins need travel through them; the entity's display columns are
+    attached by one last join on its unique key, so every shuffle in
+    between moves narrower rows.
     """
     a = assignee_range_filter(t.activity)
     if hierarchy is not None:
         a = a.filter(in_hierarchy("roid", *hierarchy))
     if since is not None:
         a = a.filter(F.col("actdt") >= ts_lit(since))
-    j = entity_activity_join(t.entity, spread(a))
+    j = entity_activity_join(t.entity.select(*JOIN_ENTITY_COLUMNS), spread(a))
     j = attach_indicators(j, t.indicators, key="actsid", tinfs_col="e_tinfs")
     j = attach_latest_trail(j, t.trail, org=org, key="actsid")
     dates = segment_dates(t.trail)
@@ -153,7 +160,9 @@ def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
     j = queue_date(j, answers.queue_date)
     j = pick_date(j, answers.pick_date)
     j = queue_pick(j, answers.intl_pick, answers.queue_pick)
-    return j
+    shown = t.entity.select(F.col("tinsid").alias("_shown_tinsid"),
+                            *[F.col(c).alias(f"e_{c}") for c in t.entity.columns if c not in JOIN_ENTITY_COLUMNS])
+    return j.join(shown, j.actsid == shown._shown_tinsid, "inner").drop("_shown_tinsid")
 
 
 def case_snapshot(t: CaseTables, answers: FunctionAnswers) -> DataFrame:
