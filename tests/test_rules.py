@@ -270,3 +270,42 @@ def test_received_date_forms(spark):
                                 (8, None), (9, "03/01/24")], "request_id BIGINT, assndt STRING")
     bad = sorted(r.request_id for r in filters.invalid_date_scan(df).collect())
     assert bad == [2, 3, 4, 6, 7, 9]
+
+
+def test_dated_match_needs_request_on_or_after_earlier_assignment(spark):
+    t = frame(spark, "assign_trail", [
+        {"row_id": 1, "tinsid": 1, "roid": 7, "org": "CF", "status": "O",
+         "assnro": ts("2024-03-01 00:00:00"), "assnfld": ts("2024-02-01 00:00:00")},
+        {"row_id": 2, "tinsid": 1, "roid": 8, "org": "CF", "status": "C",
+         "assnro": ts("2023-01-01 00:00:00"), "assnfld": ts("2023-02-01 00:00:00")},
+        {"row_id": 3, "tinsid": 1, "roid": 7, "org": "CF", "status": "O",
+         "assnro": ts("2022-01-01 00:00:00"), "assnfld": None}])
+    q = frame(spark, "trail_requests", [
+        {"request_id": 1, "tinsid": 1, "roid": 7, "assndt": "02/01/2024"},
+        {"request_id": 2, "tinsid": 1, "roid": 7, "assndt": "01/31/2024 23:59:59"},
+        {"request_id": 3, "tinsid": 1, "roid": 7, "assndt": "2024-02-01"},
+        {"request_id": 4, "tinsid": 1, "roid": 7, "assndt": "01/01/2022"}])
+    got = {r.request_id: r.row_id for r in tm.trail_match_dated(q, t).collect()}
+    assert got == {1: 1, 2: 2, 3: None, 4: None}
+
+
+def test_candidate_ranks_with_one_status(spark):
+    t = frame(spark, "assign_trail", [
+        {"row_id": 1, "tinsid": 1, "roid": 7, "org": "CF", "status": "O", "assnro": ts("2024-01-01 00:00:00")},
+        {"row_id": 2, "tinsid": 1, "roid": 8, "org": "AD", "status": "O", "assnro": ts("2024-02-01 00:00:00")},
+        {"row_id": 3, "tinsid": 1, "roid": 7, "org": "CP", "status": "C"},
+        {"row_id": 4, "tinsid": 1, "roid": 7, "org": "WI", "status": "O"}])
+    q = frame(spark, "trail_requests", [{"request_id": 1, "tinsid": 1, "roid": 7}])
+    all_ranks = [(r.row_id, r.rank) for r in tm.rank_trail_candidates(q, t).orderBy("rank").collect()]
+    assert all_ranks == [(1, 1), (3, 2), (2, 3)]
+    open_only = [(r.row_id, r.rank) for r in tm.rank_trail_candidates(q, t, status="O").orderBy("rank").collect()]
+    assert open_only == [(1, 1), (2, 2)]
+
+
+def test_session_triage_by_sid_list(spark):
+    s = frame(spark, "db_sessions", [
+        {"sid": 3, "serial": 1, "sql_id": "q1", "logon_time": ts("2024-06-03 10:00:00"), "sample_time": ts("2024-06-03 11:00:00")},
+        {"sid": 1, "serial": 1, "sql_id": "q1", "logon_time": ts("2024-06-03 09:00:00"), "sample_time": ts("2024-06-03 11:00:00")},
+        {"sid": 2, "serial": 1, "sql_id": "q2", "logon_time": ts("2024-06-03 08:00:00"), "sample_time": ts("2024-06-03 11:00:00")}])
+    assert [r.sid for r in filters.session_triage(s, "q1").collect()] == [1, 3]
+    assert [r.sid for r in filters.session_triage(s, None, sids=[2, 3]).collect()] == [2, 3]
