@@ -71,3 +71,77 @@ def test_snapshot_write_is_idempotent(spark, sf001, tmp_path):
     first = _rows(sinks.read_versioned(spark, target))
     sinks.write_versioned(df, target, ["b_org"], ["roid", "actdt"])
     assert _rows(sinks.read_versioned(spark, target)) == first
+
+
+def _brute_force_runs(lines):
+    """Closed runs by walking each pod's lines in (ts, seq) order: the rules, one line at a time."""
+    out = []
+    for pod in sorted({p for p, *_ in lines}):
+        mine = sorted((ts, seq, raw) for p, ts, seq, raw in lines if p == pod)
+        current = None
+        for ts, seq, raw in mine:
+            low = raw.lower()
+            if "clean file" in low:
+                current = [(ts, seq, raw)]
+            elif current is not None:
+                current.append((ts, seq, raw))
+            if current is not None and "finished loading on" in low:
+                out.append((pod, current[0][1], len(current), [r for _, _, r in current]))
+                current = None
+    return sorted(out)
+
+
+def test_runs_equal_brute_force_on_random_lines(spark):
+    import datetime
+    import random
+    from caseframe.operators import logs
+    from tests.helpers import frame
+
+    rnd = random.Random(11)
+    # Made-up log lines for the test: random markers, timestamps that often tie, two pods.
+    kinds = ["Clean File", "FINISHED LOADING ON d", "clean file and finished loading on d", "dailyLogger - x",
+             "dailyLogger - error y", "other"]
+    base = datetime.datetime(2024, 5, 1)
+    rows, lines = [], []
+    for seq in range(600):
+        pod = rnd.choice(["p1", "p2"])
+        ts = base + datetime.timedelta(minutes=rnd.randint(0, 300))
+        raw = rnd.choices(kinds, weights=[2, 2, 1, 4, 2, 3])[0]
+        rows.append({"seq": seq, "ts": ts, "container_name": logs.BATCH_CONTAINER, "pod": pod, "raw": raw})
+        lines.append((pod, ts, seq, raw))
+    df = frame(spark, "job_logs", rows)
+    got = sorted((r.pod, r.start_seq, r.n_lines, list(r.lines))
+                 for r in logs.log_runs(df, chunk_seconds=1800).collect())
+    assert got == _brute_force_runs(lines)
+    assert len(got) > 20
+
+
+def test_failed_runs_equal_brute_force_on_random_lines(spark):
+    import datetime
+    import random
+    import re
+    from caseframe.operators import logs
+    from tests.helpers import frame
+
+    rnd = random.Random(5)
+    # Made-up log lines for the test; some carry two logger messages on separate text lines.
+    kinds = ["Clean File", "dailyLogger - FINISHED LOADING ON d", "FINISHED LOADING ON d",
+             "dailyLogger - step", "dailyLogger - ERROR boom", "dailyLogger - a\ndailyLogger - Error b", "other"]
+    base = datetime.datetime(2024, 5, 1)
+    rows, lines = [], []
+    for seq in range(500):
+        pod = rnd.choice(["p1", "p2", "p3"])
+        ts = base + datetime.timedelta(minutes=rnd.randint(0, 200))
+        raw = rnd.choices(kinds, weights=[2, 2, 1, 3, 2, 1, 2])[0]
+        rows.append({"seq": seq, "ts": ts, "container_name": logs.BATCH_CONTAINER, "pod": pod, "raw": raw})
+        lines.append((pod, ts, seq, raw))
+    rx = re.compile(logs.MESSAGE_PATTERN)
+    want = []
+    for pod, start_seq, n_lines, raws in _brute_force_runs(lines):
+        msgs = [m for raw in raws for m in rx.findall(raw)]
+        if len(msgs) >= 2 and "error" in msgs[-2].lower():
+            want.append((pod, start_seq, n_lines, "\n".join(msgs[-2:])))
+    got = sorted((r.pod, r.start_seq, r.n_lines, r.tail)
+                 for r in logs.failed_runs(frame(spark, "job_logs", rows), chunk_seconds=900).collect())
+    assert got == sorted(want)
+    assert len(got) >= 3
