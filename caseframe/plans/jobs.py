@@ -230,6 +230,11 @@ def module_rollup_job(spark: SparkSession, tables_dir: str, mft: int = 1,
     return rollup.module_rollup(_t(spark, tables_dir).balance, cutoff, mft)
 
 
+def module_rollup_by_mft_job(spark: SparkSession, tables_dir: str,
+                             cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
+    return rollup.module_rollup_by_mft(_t(spark, tables_dir).balance, cutoff)
+
+
 def request_rollup_job(spark: SparkSession, tables_dir: str, mft: int = 1,
                        cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
     t = _t(spark, tables_dir)

@@ -40,6 +40,7 @@ CASES = [
     ("max_due_date", jobs.max_due_date_job, lookups.MAX_DUE_DATE_SQL, False),
     ("pyrent_flag", jobs.pyrent_flag_job, joins.PYRENT_FLAG_SQL, False),
     ("module_rollup", jobs.module_rollup_job, rollup.MODULE_ROLLUP_SQL, False),
+    ("module_rollup_by_mft", jobs.module_rollup_by_mft_job, rollup.MODULE_ROLLUP_BY_MFT_SQL, False),
     ("request_rollup", jobs.request_rollup_job, rollup.REQUEST_ROLLUP_SQL, False),
     ("count_parity", jobs.count_parity_job, reconcile.COUNT_PARITY_SQL, False),
     ("key_diff", jobs.key_diff_job, reconcile.KEY_DIFF_SQL, False),
