@@ -10,6 +10,8 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, repeat
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,10 @@ from tokenizers import Tokenizer
 
 DIMENSIONS, ORDER = 4, 12
 #: Buckets for runs of four bytes.
-BUCKETS = 1 << 12
+BUCKETS = 1 << 10
 END_ID = 1
 #: Words whose tokens a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 SEQUENCES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -33,11 +35,10 @@ def _projection() -> np.ndarray:
 
 def vector(text: bytes) -> np.ndarray:
     """Coordinates from 0 to 1: how often runs of four bytes occur, hashed and projected at random."""
-    raw = np.frombuffer(text, np.uint8).astype(np.uint32)
-    if len(raw) < 4:
+    if len(text) < 4:
         return np.full(DIMENSIONS, 0.5)
-    runs = raw[:-3] | raw[1:-2] << 8 | raw[2:-1] << 16 | raw[3:] << 24
-    counts = np.bincount(runs * np.uint32(0x9E3779B1) >> np.uint32(20), minlength=BUCKETS)
+    runs = np.concatenate([np.frombuffer(text, "<u4", (len(text) - at) // 4, at) for at in range(min(4, len(text) - 3))])
+    counts = np.bincount(runs * np.uint32(0x9E3779B1) >> np.uint32(22), minlength=BUCKETS)
     projected = counts @ _projection()
     return 0.5 + 0.5 * projected / (np.abs(projected).max() + 1e-9)
 
@@ -88,51 +89,93 @@ def curve_key(text: Column) -> Column:
 class WordTokens:
     """Token ids of texts, word by word.
 
-    The tokenizer must drop white space and never join across it.  A word's ids then depend on the
-    word alone, so each is looked up, and only new words are encoded.
+    The tokenizer must lower-case, drop white space, mark the last token of each word, and separate
+    letters from what isn't one.  A word's ids then depend on the word alone, so each is looked up,
+    and only new words are encoded.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[bytes, int] = {}
         self.ids, self.starts = array("I"), array("Q", [0])
 
-    def learn(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), 2000):
-            part = words[at:at + 2000]
-            texts = [w.decode("utf-8", "replace") for w in part]
-            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-            of = np.searchsorted(begins, [start for start, _ in found.offsets], side="right") - 1
-            ends = len(self.ids) + np.cumsum(np.bincount(of, minlength=len(part)))
-            self.ids.extend(found.ids)
-            self.starts.extend(ends.tolist())
-            for word in part:
-                self.number[word] = len(self.number)
+    def add(self, word: bytes, ids: array | list[int]) -> None:
+        self.number[word] = len(self.number)
+        self.ids.extend(ids)
+        self.starts.append(len(self.ids))
+
+    def add_encoded(self, text: str) -> None:
+        self.add(text.encode(), self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words: their letters together, and punctuation before and after them apart."""
+        spelled, joined = set(), []
+        for word in words:
+            text = word.decode()
+            rest = text.lstrip(punctuation)
+            core = rest.rstrip(punctuation)
+            before, after = text[:len(text) - len(rest)], rest[len(core):]
+            if not core.isalpha() or "'" in before:  # 's and the like are words of their own
+                self.add_encoded(text)
+                continue
+            core = core.lower() if core.isascii() else core
+            parts = [part.encode() for part in (before, core, after) if part]
+            if parts[bool(before)] not in self.number:
+                spelled.add(core)
+            if parts != [word]:
+                joined.append((word, parts))
+        spelled = list(spelled)
+        for at in range(0, len(spelled), 1000):
+            part = spelled[at:at + 1000]
+            ids = array("I", self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) == len(part):
+                for core, start, end in zip(part, [0, *ends], ends):
+                    self.add(core.encode(), ids[start:end])
+            else:  # a letter that lower case turns into more than letters
+                for core in part:
+                    self.add_encoded(core)
+        for word, parts in joined:
+            ids = array("I")
+            for part in parts:
+                if part not in self.number:
+                    self.add_encoded(part.decode())
+                at = self.number[part]
+                ids += self.ids[self.starts[at]:self.starts[at + 1]]
+            if word not in self.number:
+                self.add(word, ids)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's ids, followed by the id that ends a document."""
         split = [t.split() for t in texts]
-        fresh = list({w for words in split for w in words if w not in self.number})
-        if fresh and len(self.number) + len(fresh) > REMEMBERED:
-            self.forget()
-            fresh = list({w for words in split for w in words})
-        self.learn(fresh)
-        ids, starts = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.starts, np.uint64).astype(np.int64)
-        out = []
-        for words in split:
-            numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-            begin = starts[numbers]
-            lengths = starts[numbers + 1] - begin
-            total = int(lengths.sum())
-            doc = np.full(total + 1, END_ID, np.uint32)
-            if total:
-                doc[:-1] = ids[np.repeat(begin - np.cumsum(lengths) + lengths, lengths) + np.arange(total)]
-            out.append(doc)
-        return out
+        words = list(chain.from_iterable(split))
+        numbers = self.find(words)
+        if (numbers < 0).any():
+            if len(self.number) > REMEMBERED:
+                self.forget()
+                numbers[:] = -1
+            fresh = np.flatnonzero(numbers < 0)
+            missed = [words[i] for i in fresh.tolist()]
+            self.learn(set(missed))
+            numbers[fresh] = self.find(missed)
+        starts = np.frombuffer(self.starts, np.uint64).astype(np.int64)
+        begin = starts[numbers]
+        lengths = starts[numbers + 1] - begin
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        ids = np.frombuffer(self.ids, np.uint32)[np.repeat(begin - ends + lengths, lengths) + np.arange(total)] \
+            if total else np.empty(0, np.uint32)
+        cuts = np.concatenate([[0], ends])[np.cumsum([0] + [len(w) for w in split])]
+        return [np.append(ids[a:b], np.uint32(END_ID)) for a, b in zip(cuts, cuts[1:])]
+
+    def find(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
 
 
 @cache
