@@ -15,15 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FOLDS = 4
-#: A word is a feature if so many documents of the sample have it.
-LEAST_DOCS = 5
+FOLDS = 3
+#: A word or beginning is a feature if so many documents of the sample have it.
+LEAST_DOCS = 8
+PENALTY = 0.002
 PUNCTUATION = str.maketrans({c: " " for c in ".,;:!?\"()[]{}<>|*_~`/\\"})
 
 
 def words_of(text: str) -> set[str]:
-    """The distinct words of a text, in lower case and without punctuation around them."""
-    return set(text.lower().translate(PUNCTUATION).split())
+    """The distinct words of a text in lower case, without punctuation, and their first four and five letters.
+
+    The beginnings, marked by a hyphen, stand for words that are inflected or compounded.
+    """
+    words = set(text.lower().translate(PUNCTUATION).split())
+    return words | {w[:4] + "-" for w in words if len(w) > 4} | {w[:5] + "-" for w in words if len(w) > 5}
 
 
 class Bags:
@@ -45,17 +50,25 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(bags: Bags, earlier: np.ndarray, labels: np.ndarray, use: np.ndarray, steps: int = 150) -> np.ndarray:
-    """Logistic regression on the rows of ``use``: weights of the words, of ``earlier`` and a constant."""
+def fit(bags: Bags, earlier: np.ndarray, labels: np.ndarray, use: np.ndarray, steps: int = 100) -> np.ndarray:
+    """Logistic regression on the rows of ``use``: weights of the words, of ``earlier`` and a constant.
+
+    Both classes count alike.  An L1 penalty leaves only telling words; the accelerated
+    proximal gradient method (FISTA) needs nothing but sums over the words.
+    """
     counts = np.bincount(labels[use].astype(int), minlength=2)
-    importance = np.where(use, len(labels) / 2 / np.maximum(counts, 1)[labels.astype(int)], 0) / len(labels)
-    weights = np.zeros(bags.n_features + earlier.shape[1] + 1)
-    squares = np.full(len(weights), 1e-8)
+    share = np.where(use, 0.5 / np.maximum(counts, 1)[labels.astype(int)], 0)
+    size = 4 / (share @ (bags.sizes + earlier.shape[1] + 1) + 1e-9)
+    penalty = np.where(np.arange(bags.n_features + earlier.shape[1] + 1) < bags.n_features, PENALTY, 0) * size
+    weights = ahead = np.zeros(len(penalty))
+    pace = 1.0
     for _ in range(steps):
-        errors = (predict(bags, earlier, weights) - labels) * importance
-        slope = np.concatenate([bags.back(errors), errors @ earlier, [errors.sum()]]) + 1e-5 * weights
-        squares += slope ** 2
-        weights -= 0.3 * slope / np.sqrt(squares)
+        errors = (predict(bags, earlier, ahead) - labels) * share
+        moved = ahead - size * np.concatenate([bags.back(errors), errors @ earlier, [errors.sum()]])
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - penalty, 0)
+        next_pace = (1 + np.sqrt(1 + 4 * pace ** 2)) / 2
+        ahead = moved + (pace - 1) / next_pace * (moved - weights)
+        weights, pace = moved, next_pace
     return weights
 
 
@@ -84,7 +97,7 @@ def fit_chain(texts: list[str], labels: np.ndarray) -> tuple[list[str], list[np.
     return vocabulary, models
 
 
-def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 8000) -> list[tuple]:
+def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 5000) -> list[tuple]:
     """Train on at most ``sample_rows`` labelled documents, drawn by a hash of their ids.
 
     Returns rows of a word and its weight for each category.  The last rows hold, under the
@@ -137,7 +150,7 @@ def score_chain(docs: DataFrame, model: list[tuple], categories: list[str]) -> D
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"),
-                    threshold: float = 0.5, sample_rows: int = 8000) -> DataFrame:
+                    threshold: float = 0.5, sample_rows: int = 5000) -> DataFrame:
     """Score all documents by a chain over ``categories``; the last one, at ``threshold``, decides.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and the categories (0 or 1);
