@@ -26,45 +26,48 @@ def line_hash(line: bytes) -> int:
     return xxhash.xxh64_intdigest(b" ".join(line.lower().split())) - (1 << 63)
 
 
-def repeated_words(hashes: np.ndarray) -> tuple[int, int]:
-    """Words within 8-word windows that occur twice or more, and the least hash of two adjacent words."""
-    sketch = 0
+def repeated_words(hashes: np.ndarray) -> int:
+    """Words within 8-word windows that occur twice or more."""
     for number, factor in enumerate(JOIN):
         step = 1 << number
         if len(hashes) <= step:
-            return 0, sketch
+            return 0
         hashes = hashes[:-step] * factor + hashes[step:]
-        if number == 0:
-            sketch = int(hashes.min()) - (1 << 63)
     ordered = np.sort(hashes)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     if not len(twice):
-        return 0, sketch
+        return 0
     starts = np.flatnonzero(np.isin(hashes, twice))
-    fresh = np.minimum(np.diff(starts, append=starts[-1] + WINDOW), WINDOW)
-    return int(fresh.sum()), sketch
+    return int(np.minimum(np.diff(starts, append=starts[-1] + WINDOW), WINDOW).sum())
 
 
 def measure(text: bytes) -> dict:
-    """The counts of one text; see :func:`quality_rules`."""
+    """The counts of one text, its lines, and for each line a sketch of the rest; see :func:`quality_rules`."""
     words = text.split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    n_repeat_words, sketch = repeated_words(hashes)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    kinds: dict[int, int] = {}
-    for line in lines:
-        key = line_hash(line)
-        kinds[key] = kinds.get(key, 0) + len(line.split())
+    sizes = [len(line.split()) for line in lines]
+    least = []
+    if lines:
+        pairs = np.append(hashes[:-1] * JOIN[0] + hashes[1:], hashes[-1:])
+        least = (np.minimum.reduceat(pairs, np.cumsum([0, *sizes[:-1]])) >> np.uint64(1)).tolist()
+    kinds: dict[int, list[int]] = {}
+    for line, size, low in zip(lines, sizes, least):
+        kind = kinds.setdefault(line_hash(line), [0, low])
+        kind[0], kind[1] = kind[0] + size, min(kind[1], low)
+    first, second = (sorted(low for _, low in kinds.values()) + [0, 0])[:2]
     return {
         "n_words": len(words), "word_chars": len(text.translate(None, NOT_CHARACTERS)),
         "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
-        "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": n_repeat_words,
-        "sketch": sketch, "lines": list(kinds), "line_words": list(kinds.values())}
+        "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": repeated_words(hashes),
+        "sketch": first, "lines": list(kinds), "line_words": [size for size, _ in kinds.values()],
+        "rest": [second if low == first else first for _, low in kinds.values()]}
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURED = pa.schema([("doc_id", pa.int64()), ("host", pa.int64()), *[(c, pa.int64()) for c in COUNTS],
-                      ("sketch", pa.int64()), ("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int64()))])
+                      ("sketch", pa.int64()), ("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int64())),
+                      ("rest", pa.list_(pa.int64()))])
 
 
 def _measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +82,9 @@ def quality_rules(docs: DataFrame, max_share: float = 0.05, min_docs: int = 10)
 
     ``docs`` needs ``doc_id``, ``text`` and ``source`` (the host); other columns are
     ignored.  A line is removed if more than ``max_share`` of its host's distinct documents
-    contain it, and at least ``min_docs``.  Documents count as distinct if they differ in
-    the least hash of two adjacent words, which copies and near copies nearly always share:
-    a text that was copied often doesn't make its own lines boilerplate.
+    contain it, and at least ``min_docs``.  Documents count as distinct if, beside that line, they
+    differ in the least hash of two adjacent words.  Copies and near copies nearly always share it,
+    so a text that was copied often doesn't make its own lines boilerplate.
 
     Returns one row for each input row: ``doc_id``; ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (words in repeated 8-word windows);
@@ -93,12 +96,12 @@ def quality_rules(docs: DataFrame, max_share: float = 0.05, min_docs: int = 10)
     texts = docs.select("doc_id", F.xxhash64(F.col("source").isNull(), "source").alias("host"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     ddl = (f"doc_id long, host long, {', '.join(c + ' long' for c in COUNTS)}, sketch long, "
-           "lines array<long>, line_words array<long>")
+           "lines array<long>, line_words array<long>, rest array<long>")
     measured = stored(texts.mapInArrow(_measure_all, ddl)).withColumn("row", F.monotonically_increasing_id())
 
     hosts = measured.groupBy("host").agg(F.count_distinct("sketch").alias("host_docs"))
-    frequent = (measured.select("host", "sketch", F.explode("lines").alias("line"))
-                .groupBy("host", "line").agg(F.count_distinct("sketch").alias("line_docs"))
+    frequent = (measured.select("host", F.explode(F.arrays_zip("lines", "rest")).alias("at"))
+                .groupBy("host", F.col("at.lines").alias("line")).agg(F.count_distinct("at.rest").alias("line_docs"))
                 .where(F.col("line_docs") >= min_docs).join(hosts, "host")
                 .where(F.col("line_docs") > max_share * F.col("host_docs")).select("host", "line"))
     removed = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
