@@ -115,12 +115,11 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least_
         if not found:
             return []
         spans = [m.span() for m in WORD.finditer(text)]
-        best: dict[str, list[tuple]] = defaultdict(list)
-        for name, matched, start, end in sorted(found, key=lambda m: (m[0], -m[1], m[3] - m[2], m[2])):
-            if all(end <= s or e <= start for _, s, e in best[name]):  # one match for each place
-                best[name].append((matched, start, end))
-        return [(name, matched / len(templates[name]), matched, start, end, spans[start][0], spans[end - 1][1])
-                for name, places in best.items() for matched, start, end in places]
+        places: list[tuple] = []  # the notice with most matches has the place
+        for name, matched, start, end in sorted(found, key=lambda m: (-m[1], len(templates[m[0]]), m[3] - m[2], m[2], m[0])):
+            if all(end <= taken[3] or taken[4] <= start for taken in places):
+                places.append((name, matched / len(templates[name]), matched, start, end, spans[start][0], spans[end - 1][1]))
+        return places
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in MATCHES.split(", ")]

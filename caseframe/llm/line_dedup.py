@@ -20,8 +20,8 @@ TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
 
 def html_lines(page: str) -> list[str]:
     """The lines of text a page shows, with single blanks; empty lines are left out."""
-    shown = TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page)))
-    return [line for part in shown.split("\n") if (line := " ".join(unescape(part).split()))]
+    shown = TAGS.sub("", BREAKS.sub("\0", HIDDEN.sub(" ", page)))
+    return [line for part in shown.split("\0") if (line := " ".join(unescape(part).split()))]
 
 
 def lines_column(html: Column) -> Column:

@@ -99,6 +99,7 @@ class WordTokens:
         vocabulary = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -121,7 +122,8 @@ class WordTokens:
             rest = text.lstrip(punctuation)
             core = rest.rstrip(punctuation)
             before, after = text[:len(text) - len(rest)], rest[len(core):]
-            if not core.isalpha() or "'" in before:  # 's and the like are words of their own
+            # 's and the like are words of their own, and so are added tokens.
+            if not core.isalpha() or "'" in before or any(token in text for token in self.added):
                 self.add_encoded(text)
                 continue
             core = core.lower() if core.isascii() else core
