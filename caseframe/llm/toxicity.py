@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ FOLDS = 3
 #: A word or beginning is a feature if so many documents of the sample have it.
 LEAST_DOCS = 8
 PENALTY = 0.002
-PUNCTUATION = str.maketrans({c: " " for c in ".,;:!?\"()[]{}<>|*_~`/\\"})
+PUNCTUATION = bytes.maketrans(marks := b".,;:!?\"()[]{}<>|*_~`/\\", b" " * len(marks))
 
 
 def words_of(text: str) -> set[str]:
@@ -27,7 +28,7 @@ def words_of(text: str) -> set[str]:
 
     The beginnings, marked by a hyphen, stand for words that are inflected or compounded.
     """
-    words = set(text.lower().translate(PUNCTUATION).split())
+    words = set(text.lower().encode().translate(PUNCTUATION).decode().split())
     return words | {w[:4] + "-" for w in words if len(w) > 4} | {w[:5] + "-" for w in words if len(w) > 5}
 
 
@@ -39,6 +40,15 @@ class Bags:
         self.features = np.fromiter((f for d in docs for f in d), np.int64, int(self.sizes.sum()))
         self.owner, self.n_features = np.repeat(np.arange(len(docs)), self.sizes), n_features
 
+    def only(self, features: np.ndarray) -> Bags:
+        """The same documents with the given features, numbered anew."""
+        number = np.full(self.n_features, -1)
+        number[features] = np.arange(len(features))
+        part, kept = copy(self), number[self.features] >= 0
+        part.features, part.owner, part.n_features = number[self.features[kept]], self.owner[kept], len(features)
+        part.sizes = np.bincount(part.owner, minlength=len(self.sizes))
+        return part
+
     def sums(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner, weights[self.features], len(self.sizes))
 
@@ -50,14 +60,17 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(bags: Bags, earlier: np.ndarray, labels: np.ndarray, use: np.ndarray, steps: int = 100) -> np.ndarray:
+def fit(all_bags: Bags, earlier: np.ndarray, labels: np.ndarray, use: np.ndarray, steps: int = 300) -> np.ndarray:
     """Logistic regression on the rows of ``use``: weights of the words, of ``earlier`` and a constant.
 
-    Both classes count alike.  An L1 penalty leaves only telling words; the accelerated
-    proximal gradient method (FISTA) needs nothing but sums over the words.
+    Both classes count alike.  An L1 penalty leaves only telling words, so words that don't
+    exceed it by themselves are left out from the start.  The accelerated proximal gradient
+    method (FISTA) needs nothing but sums over the words.
     """
     counts = np.bincount(labels[use].astype(int), minlength=2)
     share = np.where(use, 0.5 / np.maximum(counts, 1)[labels.astype(int)], 0)
+    telling = np.flatnonzero(np.abs(all_bags.back((0.5 - labels) * share)) > PENALTY)
+    bags = all_bags.only(telling)
     size = 4 / (share @ (bags.sizes + earlier.shape[1] + 1) + 1e-9)
     penalty = np.where(np.arange(bags.n_features + earlier.shape[1] + 1) < bags.n_features, PENALTY, 0) * size
     weights = ahead = np.zeros(len(penalty))
@@ -69,7 +82,9 @@ def fit(bags: Bags, earlier: np.ndarray, labels: np.ndarray, use: np.ndarray, st
         next_pace = (1 + np.sqrt(1 + 4 * pace ** 2)) / 2
         ahead = moved + (pace - 1) / next_pace * (moved - weights)
         weights, pace = moved, next_pace
-    return weights
+    whole = np.zeros(all_bags.n_features)
+    whole[telling] = weights[:len(telling)]
+    return np.append(whole, weights[len(telling):])
 
 
 def predict(bags: Bags, earlier: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -97,7 +112,7 @@ def fit_chain(texts: list[str], labels: np.ndarray) -> tuple[list[str], list[np.
     return vocabulary, models
 
 
-def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 5000) -> list[tuple]:
+def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 8000) -> list[tuple]:
     """Train on at most ``sample_rows`` labelled documents, drawn by a hash of their ids.
 
     Returns rows of a word and its weight for each category.  The last rows hold, under the
@@ -150,7 +165,7 @@ def score_chain(docs: DataFrame, model: list[tuple], categories: list[str]) -> D
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"),
-                    threshold: float = 0.5, sample_rows: int = 5000) -> DataFrame:
+                    threshold: float = 0.5, sample_rows: int = 8000) -> DataFrame:
     """Score all documents by a chain over ``categories``; the last one, at ``threshold``, decides.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and the categories (0 or 1);
