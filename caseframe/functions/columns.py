@@ -104,7 +104,7 @@ def greatest_strict(*cols: str | Column) -> Column:
 
 
 def only_digits(c: str | Column) -> Column:
-    return F.coalesce(col_(c).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(col_(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def contains_ci(c: str | Column, text: str) -> Column:

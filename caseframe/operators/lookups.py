@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,10 @@ QUEUE_PICK_CODES = tuple(range(8))                 # pick ids shown as themselve
 
 
 def unique_lookup(lookup: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Collapse a lookup to one row per key (copies of a row are allowed, conflicts take the max)."""
-    return lookup.groupBy(*keys).agg(F.max(value).alias(value))
+    """Collapse a lookup to one row per key.  Copies of a row are allowed; different answers end the job."""
+    conflict = F.raise_error(F.concat(F.lit(f"different answers in {value} for "), F.to_json(F.struct(*keys))))
+    return lookup.groupBy(*keys).agg(F.max(value).alias(value), F.min(value).alias("_least")).select(
+        *keys, F.when(F.col(value) != F.col("_least"), conflict).otherwise(F.col(value)).alias(value))
 
 
 def attach_due_date(module: DataFrame, due_dates: DataFrame) -> DataFrame:
@@ -146,3 +149,37 @@ def apply_distinct(df: DataFrame, arg_cols: Sequence[str], fn: Callable[..., Col
         eq = df[c].eqNullSafe(ren[f"_a{i}"])
         cond = eq if cond is None else cond & eq
     return df.join(ren, cond, "left").drop(*[f"_a{i}" for i in range(len(arg_cols))])
+
+
+def apply_distinct_safely(df: DataFrame, arg: str, fn: Callable[[str], object], returns: str, out: str,
+                          default: Column) -> DataFrame:
+    """Answer a text column with a plain Python function that may fail, called once per distinct text.
+
+    Adds ``out``, the answer or ``default`` where there is none, and ``failed``, true where the function raised an
+    error.  NULL is not passed to the function.
+    """
+    @F.pandas_udf(f"answer {returns}, failed boolean")
+    def answers(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for text in texts:
+            try:
+                found.append((fn(text), False))
+            except Exception:  # whatever the caller's function raises is its way to refuse a text
+                found.append((None, True))
+        return pd.DataFrame(found, columns=["answer", "failed"])
+
+    known = df.select(F.col(arg).alias("_arg")).dropna().distinct().withColumn("_found", answers("_arg"))
+    return df.join(known, F.col(arg) == F.col("_arg"), "left").select(
+        *df.columns, F.coalesce(F.col("_found.answer"), default).alias(out),
+        F.coalesce(F.col("_found.failed"), F.lit(False)).alias("failed"))
+
+
+REQUEST_DATES_SQL = """
+SELECT request_id, coalesce(parsed, TIMESTAMP '1900-01-01') AS assigned,
+       NULLIF(assndt, '') IS NOT NULL AND parsed IS NULL AS failed
+FROM (SELECT request_id, assndt,
+        CASE WHEN regexp_full_match(assndt, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             THEN try_strptime(assndt, '%m/%d/%Y %H:%M:%S')
+             WHEN regexp_full_match(assndt, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(assndt, '%m/%d/%Y')
+        END AS parsed FROM trail_requests)
+"""

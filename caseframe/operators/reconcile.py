@@ -11,6 +11,7 @@ from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 
 def count_parity(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -184,3 +185,41 @@ def table_minus_sql(excluded: tuple[str, ...] = ("tinsid", "arisk", "grade")) ->
 
 REPLICA_RECONCILE_SQL = replica_reconcile_sql()
 TABLE_MINUS_SQL = table_minus_sql()
+
+
+def without_defaults(df: DataFrame, cols: Sequence[str], defaults: Mapping[str, object]) -> DataFrame:
+    """Make missing values alike: NULL, blank text and the number 0 become the column's default, or else NULL."""
+    def alike(name: str) -> Column:
+        kind, x = df.schema[name].dataType, F.col(name)
+        default = F.lit(defaults.get(name)).cast(kind)
+        if isinstance(kind, StringType):
+            return F.when(F.trim(x) != "", x).otherwise(default)
+        return F.when(x != 0, x).otherwise(default) if isinstance(kind, NumericType) else x
+
+    return df.select(*[alike(c).alias(c) for c in cols])
+
+
+def _normalized_sql() -> str:
+    """DuckDB text: the compared columns by kind, with missing values made alike."""
+    from caseframe.sources.catalog import table_schema
+    out = []
+    for f in table_schema("case_entity").fields:
+        if f.name in ("tinsid", "arisk", "grade"):
+            continue
+        default = {"predcd": "'X'", "pred_updt_cyc": "-1"}.get(f.name, "NULL")
+        if isinstance(f.dataType, StringType):
+            out.append(f"CASE WHEN trim(\"{f.name}\") <> '' THEN \"{f.name}\" ELSE {default} END AS \"{f.name}\"")
+        elif isinstance(f.dataType, NumericType):
+            out.append(f"CASE WHEN \"{f.name}\" <> 0 THEN \"{f.name}\" ELSE {default} END AS \"{f.name}\"")
+        else:
+            out.append(f'"{f.name}"')
+    return ", ".join(out)
+
+
+NORMALIZED_MINUS_COLUMNS = (
+    "extrdt", "tin", "tinfs", "tintt", "tp", "tp2", "street", "city", "state", "zipcde", "casecode", "subcode", "totassd",
+    "tothrs", "assncff", "status", "closedt", "risk", "predcd", "pred_updt_cyc")
+NORMALIZED_MINUS_SQL = f"""
+SELECT {', '.join(NORMALIZED_MINUS_COLUMNS)}
+FROM (SELECT {_normalized_sql()} FROM case_entity EXCEPT SELECT {_normalized_sql()} FROM entity_replica)
+"""

@@ -31,6 +31,7 @@ def prefix_scan(df: DataFrame, by: Sequence[str], order: Sequence[Column], chunk
     ``specs`` items are ``(name, kind, expr, inclusive)`` with ``kind`` one of
     ``sum``, ``max`` or ``min``; ``inclusive`` decides whether the current row
     counts.  ``sums`` / ``maxes`` are shorthands using the shared ``inclusive``.
+    Keys and chunks must not be NULL.
     ``chunk`` must be non-decreasing along ``order`` within each ``by`` group.
     A running sum over no rows is 0; a running max over no rows is NULL.
     """
@@ -57,7 +58,7 @@ def prefix_scan(df: DataFrame, by: Sequence[str], order: Sequence[Column], chunk
 
     cond = None
     for c in (*by, *cnames):
-        eq = local[c].eqNullSafe(carry[f"_ck_{c}"])
+        eq = local[c] == carry[f"_ck_{c}"]
         cond = eq if cond is None else cond & eq
     j = local.join(carry, cond, "inner")
 

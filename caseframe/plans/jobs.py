@@ -9,12 +9,16 @@ DataFrame; jobs that store a table write under the session's shared folder
 
 from __future__ import annotations
 
-import pandas as pd
+import re
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from caseframe.operators import derive, filters, history, joins, logs, lookups, reconcile, roles, rollup, stats
+from caseframe.functions.columns import sentinel_ts
+from caseframe.operators import caseload, derive, filters, history, joins, logs, lookups, reconcile, roles, rollup, stats
 from caseframe.operators import trail_match as tm
 from caseframe.plans import snapshot as snap
 from caseframe.session import work_path
@@ -207,20 +211,47 @@ def pyrent_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joins.pyrent_flag(t.entity, t.trail, t.module, t.due_dates)
 
 
-def period_quarter_label(period):
-    """Fiscal quarter label of a period date, e.g. '2023Q4' (a pandas UDF body)."""
-    p = pd.to_datetime(period)
-    return (p.dt.year.astype("Int64").astype("string") + "Q" + p.dt.quarter.astype("Int64").astype("string"))
-
-
 def apply_distinct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label every activity with the quarter of its period, evaluated once per distinct period."""
-    @F.pandas_udf("string")
-    def quarter(period: pd.Series) -> pd.Series:
-        return period_quarter_label(period)
-
     act = _t(spark, tables_dir).activity.select("actsid", "roid", "mft", "period")
-    return lookups.apply_distinct(act, ["period"], quarter, "quarter")
+    return lookups.apply_distinct(act, ["period"], lambda p: F.concat(F.year(p), F.lit("Q"), F.quarter(p)), "quarter")
+
+
+def received_date(text: str) -> datetime:
+    """A request's date as received, with or without a time; any other text is an error."""
+    if not re.fullmatch(r"\d{2}/\d{2}/\d{4}( \d{2}:\d{2}:\d{2})?", text, re.ASCII):
+        raise ValueError(f"not a date: {text!r}")
+    return datetime.strptime(text, "%m/%d/%Y %H:%M:%S" if " " in text else "%m/%d/%Y")
+
+
+def request_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's date, or a default where the text is missing or not a date."""
+    requests = _t(spark, tables_dir).requests.select("request_id", "assndt")
+    return lookups.apply_distinct_safely(requests, "assndt", received_date, "timestamp_ntz", "assigned",
+                                         sentinel_ts()).select("request_id", "assigned", "failed")
+
+
+def branch_caseload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return caseload.branch_caseload(_t(spark, tables_dir).trail)
+
+
+def unstaffed_cases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return caseload.unstaffed_cases(t.trail, t.roles)
+
+
+def unfinished_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.unfinished_runs(_batch_logs(spark, tables_dir))
+
+
+def normalized_minus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity rows the replica lacks, defaults aside: stored with all compared columns, the main ones returned."""
+    t = _t(spark, tables_dir)
+    cols = _replica_cols(t.entity)
+    left, right = (reconcile.without_defaults(x, cols, {"predcd": "X", "pred_updt_cyc": -1}) for x in (t.entity, t.replica))
+    path = work_path(spark, "normalized_minus", uuid.uuid4().hex)
+    left.subtract(right).write.parquet(path)
+    return spark.read.parquet(path).select(*reconcile.NORMALIZED_MINUS_COLUMNS)
 
 
 # -- rollups -------------------------------------------------------------------

@@ -288,7 +288,7 @@ def slice_parity_report(spark: SparkSession, entity: DataFrame, activity: DataFr
     levels = sorted({int(s[2]) for s in sets})
     for lv in levels:
         hierarchy_bounds(lv, 0)
-    oldest = min(days_ago(as_of, int(s[4]), whole_days=False) for s in sets)
+    oldest = min(days_ago(as_of, int(s[4])) for s in sets)  # midnight: the earlier of the two cutoffs
     base = _slice_base(entity, activity.filter(F.col("actdt") >= ts_lit(oldest)), trail)
     prefix = F.explode(F.array(*[F.struct(F.lit(lv).alias("level"),
                                           F.floor(F.col("roid") / (10 ** (8 - lv))).cast("bigint").alias("value"))

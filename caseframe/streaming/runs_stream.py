@@ -43,7 +43,7 @@ def _interval_ms(text: str) -> int:
 
 def _run_machine(start: str, end: str, pattern: str, open_timeout_ms: int):
     start_l, end_l, err_l = start.lower(), end.lower(), ERROR_WORD.lower()
-    rx = re.compile(pattern)
+    rx = re.compile(pattern, re.ASCII)
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pod = key[0]

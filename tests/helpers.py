@@ -15,7 +15,7 @@ from caseframe.sources.catalog import TABLE_DDL, table_schema
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     c = duckdb.connect()
-    for t in TABLE_DDL:
+    for t in (*TABLE_DDL, "answer_statind", "answer_assnque", "answer_pick", "answer_qpick"):
         c.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     return c
 

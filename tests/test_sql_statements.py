@@ -2,9 +2,9 @@
 
 import pytest
 
-from caseframe.operators import derive, filters, history, joins, logs, lookups, reconcile, roles, rollup, stats
+from caseframe.operators import caseload, derive, filters, history, joins, logs, lookups, reconcile, roles, rollup, stats
 from caseframe.operators import trail_match as tm
-from caseframe.plans import jobs, snapshot
+from caseframe.plans import jobs, snapshot, stored_snapshot
 
 from tests.helpers import assert_same
 
@@ -70,6 +70,15 @@ CASES = [
     ("daily_failed_runs", jobs.daily_failed_runs_job, logs.DAILY_FAILED_RUNS_SQL, False),
     ("entity_ingest", jobs.entity_ingest_job, jobs.ENTITY_INGEST_SQL, False),
     ("activity_layout", jobs.activity_layout_job, jobs.ACTIVITY_LAYOUT_SQL, False),
+    ("normalized_minus", jobs.normalized_minus_job, reconcile.NORMALIZED_MINUS_SQL, False),
+    ("branch_caseload", jobs.branch_caseload_job, caseload.BRANCH_CASELOAD_SQL, False),
+    ("unstaffed_cases", jobs.unstaffed_cases_job, caseload.UNSTAFFED_CASES_SQL, False),
+    ("unfinished_runs", jobs.unfinished_runs_job, logs.UNFINISHED_RUNS_SQL, False),
+    ("request_dates", jobs.request_dates_job, lookups.REQUEST_DATES_SQL, False),
+    ("status_indicator", stored_snapshot.status_indicator_job, stored_snapshot.STATUS_INDICATOR_SQL, False),
+    ("queue_date", stored_snapshot.queue_date_job, stored_snapshot.QUEUE_DATE_SQL, False),
+    ("pick_date", stored_snapshot.pick_date_job, stored_snapshot.PICK_DATE_SQL, False),
+    ("queue_pick", stored_snapshot.queue_pick_job, stored_snapshot.QUEUE_PICK_SQL, False),
     ("suspect_trail_export", jobs.suspect_trail_export_job, tm.SUSPECT_TRAILS_SQL, False),
 ]
 
