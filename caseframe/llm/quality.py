@@ -16,6 +16,8 @@ SYMBOLS = b"#*$%&|<>"
 #: White space between words, and the bytes within a UTF-8 character after its first.
 NOT_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 MIN_WORDS = 20
+#: A document with fewer words beside its host's frequent lines is depleted.
+MIN_WORDS_LEFT = 10
 WINDOW = 8
 #: Odd multipliers that join the hashes of 1, 2 and 4 words to those of twice as many.
 JOIN = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
@@ -89,7 +91,7 @@ def quality_rules(docs: DataFrame, max_share: float = 0.05, min_docs: int = 10)
     Returns one row for each input row: ``doc_id``; ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (words in repeated 8-word windows);
     ``base_failed`` (under 20 words, or over 30 % of them repeated); ``kept`` (not failed, and
-    20 words or more left); ``words_left`` and ``dropped_lines`` (hashes of the removed lines).
+    10 words or more left); ``words_left`` and ``dropped_lines`` (hashes of the removed lines).
     Null text counts as empty and fails.  Rows with a null source form a host of their own.
     Repeated rows and null ids are judged row by row.
     """
@@ -111,7 +113,7 @@ def quality_rules(docs: DataFrame, max_share: float = 0.05, min_docs: int = 10)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return measured.join(removed, "row", "left").select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (left >= MIN_WORDS)).alias("kept"),
+        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (left >= MIN_WORDS_LEFT)).alias("kept"),
         left.alias("words_left"), F.coalesce("dropped_lines", F.array().cast("array<long>")).alias("dropped_lines"))
 
 
