@@ -92,11 +92,21 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = 1 << 20) ->
 
 
 def _members(content: memoryview) -> Iterator[bytes]:
-    """The unpacked members of an archive, one at a time."""
-    while len(content):
-        unpack = zlib.decompressobj(wbits=31)
-        yield unpack.decompress(content)
-        content = content[len(content) - len(unpack.unused_data):]
+    """The unpacked members of an archive, one at a time.
+
+    They are fed in small steps, since what follows a member's end is copied.
+    """
+    at = 0
+    while at < len(content):
+        unpack, parts = zlib.decompressobj(wbits=31), []
+        while not unpack.eof:
+            step = content[at:at + 16384]
+            if not len(step):
+                raise ValueError("the archive ends within a record")
+            parts.append(unpack.decompress(step))
+            at += len(step)
+        at -= len(unpack.unused_data)
+        yield b"".join(parts)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
