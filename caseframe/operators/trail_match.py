@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from caseframe.functions.columns import micros_since_epoch, order_key, sentinel_ts
 from caseframe.operators.filters import parse_received_date
+from caseframe.operators.scan import prefix_scan
 
 MATCH_ORGS = ("CF", "CP", "AD")     # organisations whose trail can be matched
 EXCLUDED_STATUSES = ("E", "X")      # erased and excluded trail rows
@@ -95,18 +96,29 @@ FROM trail_requests q LEFT JOIN r ON r.request_id = q.request_id AND r.rk = 1
 
 def trail_match_dated(requests: DataFrame, trail: DataFrame, orgs: Sequence[str] = MATCH_ORGS,
                       date_col: str = "assndt") -> DataFrame:
-    """``trail_match`` where the request's received date must be on or after the earlier of assnro and assnfld."""
-    cand = match_candidates(trail, orgs).select(
-        F.col("tinsid").alias("_c_tinsid"), "row_id", "status", "roid", "assnro", "closedt", "extrdt",
-        F.when(F.col("assnro").isNotNull() & F.col("assnfld").isNotNull(),
-               F.least("assnro", "assnfld")).alias("_earliest"))
-    r = requests.select("request_id", "tinsid", F.col("roid").alias("_q_roid"),
-                        parse_received_date(date_col).alias("_asof"))
-    pairs = r.filter(F.col("_asof").isNotNull()).join(
-        cand, (F.col("tinsid") == F.col("_c_tinsid")) & (F.col("_asof") >= F.col("_earliest")), "inner")
-    own = F.coalesce(F.col("roid") == F.col("_q_roid"), F.lit(False))
-    best = _best(pairs, ["request_id"], own).select(F.col("request_id").alias("_b_id"), "_best")
-    out = requests.select("request_id").join(best, F.col("request_id") == F.col("_b_id"), "left")
+    """``trail_match`` where the request's received date must be on or after the earlier of assnro and assnfld.
+
+    An entity's requests and trail rows are put in date order together.  A running minimum then
+    gives each request the preferred row so far, among all assignees and among its own, so no
+    request is paired with trail rows.
+    """
+    best = F.struct(order_key(_preference()).alias("k"), "row_id", "status", F.col("roid").alias("t_roid"))
+    rows = (match_candidates(trail, orgs).filter(F.col("assnro").isNotNull() & F.col("assnfld").isNotNull())
+            .select("tinsid", "roid", F.least("assnro", "assnfld").alias("at"), F.lit(False).alias("asks"),
+                    best.alias("best")))
+    asked = requests.select("request_id", "tinsid", "roid", parse_received_date(date_col).alias("at"),
+                            F.lit(True).alias("asks"))
+    scopes = F.array(F.struct(F.lit(False).alias("own"), F.lit(0).cast("bigint").alias("assignee")),
+                     F.struct(F.lit(True).alias("own"), F.col("roid").cast("bigint").alias("assignee")))
+    events = (asked.unionByName(rows, allowMissingColumns=True)
+              .select("request_id", "tinsid", "at", "asks", "best", F.inline(scopes))
+              .dropna(subset=["tinsid", "at", "assignee"]))
+    scanned = prefix_scan(events, ["tinsid", "own", "assignee"], [F.col("at"), F.col("asks")], [F.to_date("at")],
+                          [("first", "min", F.col("best"), True)])
+    found = (scanned.filter(F.col("asks") & F.col("first").isNotNull())
+             .groupBy(F.col("request_id").alias("_b_id"))
+             .agg(F.min(F.struct((~F.col("own")).alias("other"), "first"))["first"].alias("_best")))
+    out = requests.select("request_id").join(found, F.col("request_id") == F.col("_b_id"), "left")
     return out.select("request_id", F.col("_best.row_id").alias("row_id"), F.col("_best.status").alias("status"),
                       F.col("_best.t_roid").alias("roid"))
 

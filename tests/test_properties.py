@@ -3,7 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from caseframe.operators import lookups, reconcile
+from caseframe.operators import lookups, reconcile, trail_match
 from caseframe.plans import jobs
 from caseframe.sources.catalog import Tables
 
@@ -45,6 +45,31 @@ def test_pandas_quarter_label_matches_built_in(spark, sf001):
     assert want.filter(~F.col("quarter").eqNullSafe(F.col("check"))).count() == 0
 
 
+def test_dated_match_of_a_busy_entity_equals_brute_force(spark):
+    """One entity with many requests and trail rows, several of them on the same day."""
+    day = "make_date(2020, 1, 1) + cast({} as int)"
+    trail = spark.range(400).selectExpr(
+        "id AS row_id", "7L AS tinsid", "IF(id % 11 = 0, NULL, id % 5) AS roid", "'CF' AS org",
+        "element_at(array('O', 'C', 'R', 'Q', 'E'), cast(id % 5 + 1 as int)) AS status",
+        f"cast({day.format('id * 37 % 90')} AS timestamp_ntz) AS assnro",
+        f"IF(id % 7 = 0, NULL, cast({day.format('id * 53 % 90')} AS timestamp_ntz)) AS assnfld",
+        "cast(NULL AS timestamp_ntz) AS closedt", "cast(NULL AS timestamp_ntz) AS extrdt")
+    requests = spark.range(300).selectExpr(
+        "id AS request_id", "IF(id % 50 = 0, 8L, 7L) AS tinsid", "IF(id % 13 = 0, NULL, id % 7) AS roid",
+        f"date_format({day.format('id * 29 % 95 - 3')}, 'MM/dd/yyyy') AS assndt")
+    rank = {"O": 1, "C": 2, "R": 3}
+    rows = [t for t in trail.collect() if t.status != "E" and t.assnfld]
+    want = {}
+    for q in requests.collect():
+        asked = pd.to_datetime(q.assndt, format="%m/%d/%Y")
+        fit = [t for t in rows if t.tinsid == q.tinsid and min(t.assnro, t.assnfld) <= asked]
+        best = min(fit, default=None, key=lambda t: (q.roid is None or t.roid != q.roid, rank.get(t.status, 4),
+                                                     -t.assnro.timestamp(), t.row_id))
+        want[q.request_id] = best and best.row_id
+    found = trail_match.trail_match_dated(requests, trail)
+    assert {r.request_id: r.row_id for r in found.collect()} == want
+
+
 def _rows(df):
     return sorted(tuple(str(v) for v in r) for r in df.collect())
 
