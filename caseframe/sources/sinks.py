@@ -1,10 +1,12 @@
 """Table writers: atomic versioned tables, partition refresh, layouts and exports.
 
 A Parquet overwrite is not atomic: readers can see a half-deleted folder.
-``write_versioned`` writes each build to a new version folder and commits
-it by creating a small marker file only after the data is complete;
-``read_versioned`` reads the newest committed version.  Readers therefore
-see either the old or the new table, never a mix.
+``write_versioned`` writes each build to a new folder and commits it by a
+small marker file, created only after the data is complete.  The marker
+lists the version's folders, so a refresh of one partition names the new
+folder beside the unchanged ones and copies nothing.  ``read_versioned``
+reads the newest committed version: either the old or the new table, never
+a mix.  Old folders stay until you delete them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 from typing import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,8 @@ from pyspark.sql.types import StructType
 
 VERSIONS = "_versions"
 COMMITS = "_commits"
+BUILD = "_build"        # names each build's folder, as a partition column that readers drop
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"   # how Spark names the folder of NULL
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,29 +45,70 @@ def committed_versions(spark: SparkSession, target: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(commits))
 
 
+def _commit(spark: SparkSession, target: str, version: str, folders: Sequence[str]) -> None:
+    """Make a version visible.  The marker is renamed into place, so that none is ever read half-written."""
+    fs, _, jvm = _fs(spark, target)
+    hpath = jvm.org.apache.hadoop.fs.Path
+    draft = hpath(f"{target}/{VERSIONS}/{version}.list")
+    out = fs.create(draft, False)
+    out.write(bytearray("\n".join(folders).encode()))
+    out.close()
+    fs.mkdirs(hpath(f"{target}/{COMMITS}"))
+    if not fs.rename(draft, hpath(f"{target}/{COMMITS}/{version}")):
+        raise OSError(f"could not commit version {version} of {target}")
+
+
 def write_versioned(df: DataFrame, target: str, partition_cols: Sequence[str] = (),
                     sort_cols: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of ``target`` and commit it; returns the version id."""
-    spark = df.sparkSession
     version = _new_version()
-    write_table(df, f"{target}/{VERSIONS}/{version}", partition_cols, sort_cols)
-    fs, _, jvm = _fs(spark, target)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{target}/{COMMITS}/{version}")
-    fs.create(marker, False).close()
+    write_table(df, f"{target}/{VERSIONS}/{BUILD}={version}", partition_cols, sort_cols)
+    _commit(df.sparkSession, target, version, [f"{BUILD}={version}"])
     return version
 
 
-def current_path(spark: SparkSession, target: str) -> str:
+def current_folders(spark: SparkSession, target: str) -> list[str]:
+    """The folders, below the versions folder, that make up the newest committed version."""
     versions = committed_versions(spark, target)
     if not versions:
         raise FileNotFoundError(f"no committed version under {target}")
-    return f"{target}/{VERSIONS}/{versions[-1]}"
+    marker = spark.read.text(f"{target}/{COMMITS}/{versions[-1]}")
+    return [row.value for row in marker.collect()]
 
 
 def read_versioned(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
     """The newest committed version of a versioned table."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(current_path(spark, target))
+    paths = [f"{target}/{VERSIONS}/{folder}" for folder in current_folders(spark, target)]
+    return reader.option("basePath", f"{target}/{VERSIONS}").parquet(*paths).drop(BUILD)
+
+
+def refresh_partition(df: DataFrame, target: str, partition_col: str, value: str | None,
+                      sort_cols: Sequence[str] = ()) -> str:
+    """Commit a version in which one partition holds ``df``'s rows of that value; the others stay as they are.
+
+    The partition is named, not inferred from the rows, so a value that now has no rows is
+    cleared too.  ``None`` names the rows without a value.  Run one refresh of a table at a
+    time: of two at once, the later commit wins.
+    """
+    spark = df.sparkSession
+    fs, _, jvm = _fs(spark, target)
+
+    def partitions(folder: str) -> list[str]:
+        if "/" in folder:
+            return [folder]
+        listed = fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{target}/{VERSIONS}/{folder}"))
+        names = [status.getPath().getName() for status in listed]
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{partition_col}=")]
+
+    replaced = f"{partition_col}={NULL_PARTITION if value is None else value}"
+    kept = [path for folder in current_folders(spark, target) for path in partitions(folder)
+            if unquote(path.split("/", 1)[1]) != replaced]
+    version = _new_version()
+    write_table(df.filter(F.col(partition_col).eqNullSafe(F.lit(value))), f"{target}/{VERSIONS}/{BUILD}={version}",
+                [partition_col], sort_cols)
+    _commit(spark, target, version, kept + partitions(f"{BUILD}={version}"))
+    return version
 
 
 def write_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (), sort_cols: Sequence[str] = (),
@@ -83,17 +129,6 @@ def write_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (), so
     w.parquet(path)
 
 
-def overwrite_partition(df: DataFrame, table_path: str, partition_col: str, value: str,
-                        sort_cols: Sequence[str] = ()) -> None:
-    """Replace one partition folder of a partitioned table with ``df`` (rows of that value only).
-
-    The partition is named, not inferred from the rows, so a value that
-    now has no rows is cleared too; other partitions are not touched.
-    """
-    part = df.filter(F.col(partition_col) == value).drop(partition_col)
-    write_table(part, f"{table_path}/{partition_col}={value}", (), sort_cols)
-
-
 def write_csv_report(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> None:
     """Write a result as CSV files with a header, replacing earlier output in ``path``.
 
@@ -135,13 +170,9 @@ def snapshot_refresh(df: DataFrame, target: str) -> str:
     return write_versioned(df, target, [SNAPSHOT_PARTITION], SNAPSHOT_SORT)
 
 
-def snapshot_refresh_org(df: DataFrame, target: str, org: str) -> None:
-    """Rebuild one organisation's partition of the current snapshot from ``df``; other partitions stay.
-
-    An organisation whose rows are all gone is cleared, because the
-    partition is named rather than inferred from the rows.
-    """
-    overwrite_partition(df, current_path(df.sparkSession, target), SNAPSHOT_PARTITION, org, SNAPSHOT_SORT)
+def snapshot_refresh_org(df: DataFrame, target: str, org: str | None) -> str:
+    """Replace one organisation's rows of the stored snapshot by those in ``df``; see :func:`refresh_partition`."""
+    return refresh_partition(df, target, SNAPSHOT_PARTITION, org, SNAPSHOT_SORT)
 
 
 def report_export(df: DataFrame, path: str, fmt: str = "csv") -> None:

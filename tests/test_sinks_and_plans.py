@@ -18,22 +18,34 @@ def test_versioned_write_switches_atomically(spark):
     target = f"{_tmp()}/snap"
     v1 = spark.createDataFrame([(1, "CF"), (2, "CP")], "k INT, b_org STRING")
     sinks.write_versioned(v1, target, ["b_org"])
-    first = sinks.current_path(spark, target)
+    first = sinks.read_versioned(spark, target)
     v2 = spark.createDataFrame([(3, "CF")], "k INT, b_org STRING")
     sinks.write_versioned(v2, target, ["b_org"])
-    assert sorted(r.k for r in spark.read.parquet(first).collect()) == [1, 2]
+    assert sorted(r.k for r in first.collect()) == [1, 2]
     assert sorted(r.k for r in sinks.read_versioned(spark, target).collect()) == [3]
     assert len(sinks.committed_versions(spark, target)) == 2
 
 
-def test_partition_refresh_clears_an_emptied_org(spark):
+def test_refresh_of_one_org_keeps_the_others_and_earlier_readers(spark):
     target = f"{_tmp()}/snap"
-    sinks.write_versioned(spark.createDataFrame([(1, "CF"), (2, "CP"), (3, None)], "k INT, b_org STRING"),
-                          target, ["b_org"])
-    fresh = spark.createDataFrame([(9, "CF")], "k INT, b_org STRING")
-    sinks.overwrite_partition(fresh, sinks.current_path(spark, target), "b_org", "CP")
-    rows = sorted((r.k, r.b_org) for r in sinks.read_versioned(spark, target).collect())
-    assert rows == [(1, "CF"), (3, None)]
+
+    def stored():
+        return sorted(((r.k, r.b_org) for r in sinks.read_versioned(spark, target).collect()), key=str)
+
+    sinks.snapshot_refresh(_snapshot(spark, [(1, "CF"), (2, "CP"), (3, None), (4, "A/B")]), target)
+    before = sinks.read_versioned(spark, target)
+    sinks.snapshot_refresh_org(_snapshot(spark, [(9, "CF"), (5, "CP"), (6, "CP")]), target, "CP")
+    assert stored() == [(1, "CF"), (3, None), (4, "A/B"), (5, "CP"), (6, "CP")]
+    sinks.snapshot_refresh_org(_snapshot(spark, [(7, None), (8, "CF")]), target, None)
+    assert stored() == [(1, "CF"), (4, "A/B"), (5, "CP"), (6, "CP"), (7, None)]
+    sinks.snapshot_refresh_org(_snapshot(spark, [(9, "CF")]), target, "CP")
+    sinks.snapshot_refresh_org(_snapshot(spark, [(9, "CF")]), target, "A/B")
+    assert stored() == [(1, "CF"), (7, None)]
+    assert sorted(r.k for r in before.collect()) == [1, 2, 3, 4]
+
+
+def _snapshot(spark, rows):
+    return spark.createDataFrame(rows, "k INT, b_org STRING").selectExpr("k", "k AS roid", "k AS actdt", "b_org")
 
 
 def test_csv_export_round_trip_and_replace(spark, sf001):
