@@ -1,21 +1,21 @@
-"""Failed load-job runs from a live stream of log lines.
-
-The batch rules of :mod:`caseframe.operators.logs` apply unchanged.  Lines
-may arrive out of order up to the allowed lateness, so each pod's state
-buffers lines until the event-time watermark has passed them and only then
-feeds them, in ``(ts, seq)`` order, through the run state machine.  The open
-run is kept as a summary (start, line count, last two messages), never as
-its lines.  Closed failed runs are emitted once, in append mode; the sink's
-checkpoint makes the output exactly-once across stop and restart.
-
-Event time is the line's ``ts`` (TIMESTAMP_NTZ) turned into an instant by
-its epoch value, so the watermark does not depend on the session time zone.
+"""Load-job runs from a live stream of log lines.
+
+The batch rules of :mod:`caseframe.operators.logs` apply unchanged.  Spark finds each line's
+markers and messages; the raw text is not kept.  Lines may arrive out of order up to the
+allowed lateness, so each pod's state holds its lines until the event-time watermark has
+passed them and only then adds them, in ``(ts, seq)`` order, to the pod's open run.  An open
+run stays, however long its pod is silent, until an end line closes it or a later start
+abandons it.  Closed runs are emitted once, in append mode; the sink's checkpoint makes the
+output exactly-once across stop and restart.
+
+Event time is the line's ``ts`` (TIMESTAMP_NTZ) turned into an instant by its epoch value, so
+the watermark does not depend on the session time zone.
 """
 
 from __future__ import annotations
 
-import re
-from typing import Iterator
+from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,105 +23,91 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from caseframe.functions.columns import micros_since_epoch
-from caseframe.operators.logs import BATCH_CONTAINER, END_MARKER, ERROR_WORD, MESSAGE_PATTERN, START_MARKER
-
-OUTPUT_SCHEMA = ("pod STRING, start_ts TIMESTAMP_NTZ, start_seq BIGINT, end_ts TIMESTAMP_NTZ, "
-                 "n_lines INT, tail STRING")
-STATE_SCHEMA = ("buf_ts ARRAY<BIGINT>, buf_seq ARRAY<BIGINT>, buf_raw ARRAY<STRING>, "
-                "is_open BOOLEAN, start_ts BIGINT, start_seq BIGINT, n_lines INT, last_ts BIGINT, "
-                "last_two ARRAY<STRING>")
-
-
-def _interval_ms(text: str) -> int:
-    m = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day)s?\s*", text)
-    if not m:
-        raise ValueError(f"unsupported interval: {text!r}")
-    unit = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[m.group(2)]
-    return int(m.group(1)) * unit * 1000
-
-
-def _run_machine(start: str, end: str, pattern: str, open_timeout_ms: int):
-    start_l, end_l, err_l = start.lower(), end.lower(), ERROR_WORD.lower()
-    rx = re.compile(pattern, re.ASCII)
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pod = key[0]
-        if state.exists:
-            (buf_ts, buf_seq, buf_raw, is_open, r_ts, r_seq, r_n, r_last, r_two) = state.get
-            buf_ts, buf_seq, buf_raw = list(buf_ts or []), list(buf_seq or []), list(buf_raw or [])
-            r_two = list(r_two or [])
-        else:
-            buf_ts, buf_seq, buf_raw, is_open, r_ts, r_seq, r_n, r_last, r_two = [], [], [], False, 0, 0, 0, 0, []
-        for pdf in batches:
-            buf_ts.extend(int(x) for x in pdf["_us"])
-            buf_seq.extend(int(x) for x in pdf["seq"])
-            buf_raw.extend(pdf["raw"].tolist())
-
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        order = sorted(range(len(buf_ts)), key=lambda i: (buf_ts[i], buf_seq[i]))
-        ready = [i for i in order if buf_ts[i] < wm_us]
-        keep = [i for i in order if buf_ts[i] >= wm_us]
-        out = []
-        for i in ready:
-            ts, seq, raw = buf_ts[i], buf_seq[i], buf_raw[i] or ""
-            low = raw.lower()
-            if start_l in low:
-                is_open, r_ts, r_seq, r_n, r_two = True, ts, seq, 0, []
-            if not is_open:
+from caseframe.functions.columns import contains_ci, micros_since_epoch, ts_lit
+from caseframe.operators.logs import (
+    BATCH_CONTAINER, END_MARKER, MESSAGE_PATTERN, START_MARKER, first_error_of, is_failed, summary_of, tail_of,
+)
+
+RUN_SCHEMA = "pod STRING, start_us BIGINT, start_seq BIGINT, end_us BIGINT, n_lines INT, messages ARRAY<STRING>"
+STATE_SCHEMA = ("waiting ARRAY<STRUCT<us: BIGINT, seq: BIGINT, is_start: BOOLEAN, is_end: BOOLEAN, "
+                "messages: ARRAY<STRING>>>, start_us BIGINT, start_seq BIGINT, n_lines INT, messages ARRAY<STRING>")
+
+
+def _run_builder(last_messages: int | None) -> Callable[..., Iterator[pd.DataFrame]]:
+    def build(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting, start_us, start_seq, n_lines, messages = state.get if state.exists else ([], None, None, 0, [])
+        waiting, messages, closed = list(waiting), list(messages), []
+        for lines in batches:
+            columns = (lines[name].tolist() for name in ("us", "seq", "is_start", "is_end"))
+            waiting.extend(zip(*columns, map(list, lines["messages"])))
+        waiting.sort(key=itemgetter(0, 1))
+
+        watermark_ms = state.getCurrentWatermarkMs()
+        passed = sum(line[0] <= watermark_ms * 1000 for line in waiting)
+        for us, seq, is_start, is_end, found in waiting[:passed]:
+            if is_start:
+                start_us, start_seq, n_lines, messages = us, seq, 0, []
+            if start_seq is None:
                 continue
-            r_n += 1
-            r_last = ts
-            r_two = (r_two + rx.findall(raw))[-2:]
-            if end_l in low:
-                if len(r_two) == 2 and err_l in r_two[0].lower():
-                    out.append((pod, r_ts, r_seq, ts, r_n, "\n".join(r_two)))
-                is_open, r_two = False, []
-        if is_open and wm_us > (r_last + open_timeout_ms * 1000):
-            is_open, r_two = False, []
-        buf_ts = [buf_ts[i] for i in keep]
-        buf_seq = [buf_seq[i] for i in keep]
-        buf_raw = [buf_raw[i] for i in keep]
-        if not buf_ts and not is_open:
+            n_lines += 1
+            messages.extend(found)
+            if last_messages is not None:
+                del messages[:-last_messages]
+            if is_end:
+                closed.append((key[0], start_us, start_seq, us, n_lines, messages))
+                start_us, start_seq, n_lines, messages = None, None, 0, []
+
+        waiting = waiting[passed:]
+        if waiting or start_seq is not None:
+            state.update((waiting, start_us, start_seq, n_lines, messages))
+            if waiting:
+                state.setTimeoutTimestamp(max(waiting[0][0] // 1000, watermark_ms + 1))
+        elif state.exists:
             state.remove()
-        else:
-            state.update((buf_ts, buf_seq, buf_raw, is_open, r_ts, r_seq, r_n, r_last, r_two))
-            wake = min(buf_ts) // 1000 + 1 if buf_ts else r_last // 1000 + open_timeout_ms + 1
-            state.setTimeoutTimestamp(max(wake, state.getCurrentWatermarkMs() + 1))
-        if out:
-            df = pd.DataFrame(out, columns=["pod", "start_ts", "start_seq", "end_ts", "n_lines", "tail"])
-            df["start_ts"] = pd.to_datetime(df["start_ts"], unit="us")
-            df["end_ts"] = pd.to_datetime(df["end_ts"], unit="us")
-            df["n_lines"] = df["n_lines"].astype("int32")
-            yield df
+        if closed:
+            yield pd.DataFrame(closed, columns=["pod", "start_us", "start_seq", "end_us", "n_lines", "messages"])
 
-    return step
+    return build
 
 
-def failed_runs_stream(lines: DataFrame, lateness: str = "12 hours", open_run_timeout: str | None = None,
+def closed_runs_stream(lines: DataFrame, lateness: str = "12 hours", last_messages: int | None = None,
                        container: str | None = BATCH_CONTAINER, start: str = START_MARKER, end: str = END_MARKER,
                        pattern: str = MESSAGE_PATTERN, key: str = "pod") -> DataFrame:
-    """Streaming DataFrame of closed failed runs (append mode), per ``key``.
+    """Every closed run of a stream of log lines, with its messages in order, or only the last few of them.
 
-    ``lines`` is a streaming frame with the job-log columns.  Only the
-    container's lines are considered, and only they advance event time.
-    An open run is dropped once event time passes its last line by
-    ``open_run_timeout`` (default: the lateness) plus the lateness.
+    Only the container's lines are considered, and only they move event time on.  A line that is
+    exactly ``lateness`` late still counts, hence the watermark's extra millisecond.
     """
-    lateness_ms = _interval_ms(lateness)
-    open_ms = _interval_ms(open_run_timeout) if open_run_timeout else lateness_ms
-    x = lines if container is None else lines.filter(F.col("container_name") == container)
-    us = micros_since_epoch("ts")
-    x = (x.select(F.col(key).alias("pod"), "ts", "seq", "raw", us.alias("_us"),
-                  F.timestamp_micros(us).alias("_event"))
-         .withWatermark("_event", lateness))
-    return (x.groupBy("pod").applyInPandasWithState(
-        _run_machine(start, end, pattern, open_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout))
-
-
-def start_failed_runs_sink(runs: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True,
-                           processing_time: str | None = None) -> StreamingQuery:
+    if container is not None:
+        lines = lines.filter(F.col("container_name") == container)
+    us, raw = micros_since_epoch("ts"), F.coalesce("raw", F.lit(""))
+    lines = lines.select(
+        F.col(key).alias("pod"), "seq", us.alias("us"), F.timestamp_micros(us).alias("event_time"),
+        contains_ci(raw, start).alias("is_start"), contains_ci(raw, end).alias("is_end"),
+        F.regexp_extract_all(raw, F.lit(pattern), 1).alias("messages"))
+    runs = lines.withWatermark("event_time", f"{lateness} 1 millisecond").groupBy("pod").applyInPandasWithState(
+        _run_builder(last_messages), RUN_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+    start_ts, end_ts = (F.timestamp_add("MICROSECOND", F.col(c), ts_lit("1970-01-01 00:00:00"))
+                        for c in ("start_us", "end_us"))
+    return runs.select("pod", "start_seq", start_ts.alias("start_ts"), end_ts.alias("end_ts"), "n_lines", "messages")
+
+
+def failed_runs_stream(lines: DataFrame, **options) -> DataFrame:
+    """Closed runs whose second-to-last message is an error; options as in :func:`closed_runs_stream`."""
+    runs = closed_runs_stream(lines, last_messages=2, **options)
+    return runs.filter(is_failed("messages")).select("pod", "start_ts", "start_seq", "end_ts", "n_lines",
+                                                     tail_of(F.col("messages")).alias("tail"))
+
+
+def run_report_stream(lines: DataFrame, **options) -> DataFrame:
+    """Closed runs with all messages, their summary and the position of the first error."""
+    return closed_runs_stream(lines, **options).select(
+        "*", summary_of("messages").alias("summary"), first_error_of("messages").alias("first_error"))
+
+
+def start_runs_sink(runs: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True,
+                    processing_time: str | None = None) -> StreamingQuery:
     """Append the stream's runs to a Parquet table; progress and run state live in ``checkpoint_path``."""
     w = (runs.writeStream.format("parquet").outputMode("append")
          .option("path", output_path).option("checkpointLocation", checkpoint_path))
