@@ -147,6 +147,26 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], cols: Sequ
     return count_rows.unionByName(key_rows)
 
 
+def sync_changes(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
+    """The inserts, updates and deletes that turn ``replica`` into ``source``: one row per key that needs one.
+
+    ``changed`` names an update's differing columns in table order.  NULL equals NULL only.  The key
+    must be unique on either side and never NULL.
+    """
+    cols = [c for c in source.columns if c != key]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key, F.struct(*cols).alias(name))
+
+    both = side(source, "new").join(side(replica, "old"), key, "full_outer")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col("new")[c].eqNullSafe(F.col("old")[c]), F.lit(c)) for c in cols]))
+    action = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
+              .when(~F.col("new").eqNullSafe(F.col("old")), "update"))
+    return both.select(key, action.alias("action"), F.when(action == "update", differing)
+                       .otherwise(F.array().cast("array<string>")).alias("changed")).filter("action IS NOT NULL")
+
+
 # -- the same results stated in SQL, run by DuckDB in the tests ---------------
 
 def _entity_columns() -> list[tuple[str, str]]:
@@ -183,6 +203,22 @@ def table_minus_sql(excluded: tuple[str, ...] = ("tinsid", "arisk", "grade")) ->
     return f"SELECT DISTINCT {cols} FROM case_entity EXCEPT SELECT {cols} FROM entity_replica"
 
 
+def replica_sync_sql() -> str:
+    names = ", ".join(
+        f"CASE WHEN {_norm(c, t, 's.')} IS DISTINCT FROM {_norm(c, t, 'r.')} THEN '{c}' END"
+        for c, t in _entity_columns() if c != "tinsid")
+    return f"""
+WITH j AS (
+  SELECT coalesce(s.tinsid, r.tinsid) AS tinsid, s.tinsid IS NULL AS gone, r.tinsid IS NULL AS fresh,
+         list_filter([{names}], lambda x: x IS NOT NULL) AS names
+  FROM case_entity s FULL JOIN entity_replica r ON r.tinsid = s.tinsid)
+SELECT tinsid, CASE WHEN fresh THEN 'insert' WHEN gone THEN 'delete' ELSE 'update' END AS action,
+       CASE WHEN fresh OR gone THEN [] ELSE names END AS changed
+FROM j WHERE fresh OR gone OR len(names) > 0
+"""
+
+
+REPLICA_SYNC_SQL = replica_sync_sql()
 REPLICA_RECONCILE_SQL = replica_reconcile_sql()
 TABLE_MINUS_SQL = table_minus_sql()
 

@@ -294,6 +294,13 @@ def replica_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile(e, t.replica, ["tinsid"], _replica_cols(e))
 
 
+def replica_sync_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Store the replica as it should be as a new version of ``target``; returns the changes this makes to it."""
+    t = _t(spark, tables_dir)
+    sinks.write_versioned(t.entity, target or work_path(spark, "replica_sync", "entity_replica"), sort_cols=["tinsid"])
+    return reconcile.sync_changes(t.entity, t.replica, "tinsid")
+
+
 def table_minus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct entity rows over the replica columns that the replica lacks."""
     t = _t(spark, tables_dir)

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from caseframe.operators.reconcile import sync_changes
 from caseframe.plans import jobs
 from caseframe.plans.snapshot import snapshot_query
 from caseframe.sources import sinks
@@ -56,6 +57,14 @@ def test_csv_export_round_trip_and_replace(spark, sf001):
     assert first == want and second == want
 
 
+def test_synced_replica_equals_the_entities_and_needs_no_more_changes(spark, sf001):
+    target = f"{_tmp()}/replica"
+    assert jobs.replica_sync_job(spark, sf001, target).count() > 0
+    synced, entity = sinks.read_versioned(spark, target), Tables(spark, sf001).entity
+    assert synced.exceptAll(entity).count() == 0 and entity.exceptAll(synced).count() == 0
+    assert sync_changes(entity, synced, "tinsid").count() == 0
+
+
 def test_activity_layout_reads_back_and_prunes_by_year(spark, sf001):
     target = f"{_tmp()}/layout"
     act = Tables(spark, sf001).activity

@@ -45,6 +45,7 @@ CASES = [
     ("count_parity", jobs.count_parity_job, reconcile.COUNT_PARITY_SQL, False),
     ("key_diff", jobs.key_diff_job, reconcile.KEY_DIFF_SQL, False),
     ("replica_reconcile", jobs.replica_reconcile_job, reconcile.REPLICA_RECONCILE_SQL, False),
+    ("replica_sync", jobs.replica_sync_job, reconcile.REPLICA_SYNC_SQL, False),
     ("table_minus", jobs.table_minus_job, reconcile.TABLE_MINUS_SQL, False),
     ("role_conflicts", jobs.role_conflicts_job, roles.ROLE_CONFLICTS_SQL, True),
     ("role_conflicts_mixed", jobs.role_conflicts_mixed_job, roles.ROLE_CONFLICTS_MIXED_SQL, True),
