@@ -464,13 +464,13 @@ def activity_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return empty_to_null(read_activity_layout(spark, target))
 
 
-def _normalised_select(table: str, cols: list[str] | None = None) -> str:
+def normalised_select(table: str, cols: list[str] | None = None) -> str:
     schema = table_schema(table)
     names = cols or schema.fieldNames()
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
     return ", ".join(f"NULLIF({c}, '') AS {c}" if types[c] == "string" else c for c in names)
 
 
-ENTITY_INGEST_SQL = (f"SELECT {_normalised_select('case_entity', ['tinsid', 'tp', 'tpctrl', 'street2', 'zipcde', 'totassd', 'extrdt'])} "
+ENTITY_INGEST_SQL = (f"SELECT {normalised_select('case_entity', ['tinsid', 'tp', 'tpctrl', 'street2', 'zipcde', 'totassd', 'extrdt'])} "
                      "FROM case_entity")
-ACTIVITY_LAYOUT_SQL = f"SELECT {_normalised_select('case_activity')} FROM case_activity"
+ACTIVITY_LAYOUT_SQL = f"SELECT {normalised_select('case_activity')} FROM case_activity"

@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseframe.operators import joins, lookups
+from caseframe.operators import derive, history, joins, lookups
 from caseframe.plans import snapshot as snap
+from caseframe.plans.jobs import normalised_select
 from caseframe.session import work_path
 from caseframe.sources import sinks
 from caseframe.sources.catalog import Tables
@@ -148,3 +149,67 @@ FROM (SELECT j.*, CASE WHEN coalesce(b_zipcde, 0) = 0 OR city IN ('APO', 'FPO')
         AND p.status = coalesce(b_status, 'P')) k
 LEFT JOIN answer_qpick q ON q.tin = k.tin AND q.tinfs = k.tinfs AND q.tintt = k.tintt AND q.pickid = k.id
 """
+
+# Every snapshot row, put together from the statements of its parts.
+SNAPSHOT_SQL = f"""
+WITH b AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tinsid, org ORDER BY extrdt DESC NULLS FIRST, row_id DESC) AS rn
+                 FROM assign_trail) WHERE rn = 1),
+e AS (SELECT {normalised_select('case_entity')} FROM case_entity),
+act AS (
+  SELECT {normalised_select('case_activity')} FROM case_activity
+  WHERE (roid BETWEEN 21011000 AND 35165899 AND roid % 1000000 BETWEEN 10000 AND 169999
+         AND roid % 10000 BETWEEN 1000 AND 5899)
+     OR (aroid BETWEEN 21011000 AND 35165899 AND aroid % 1000000 BETWEEN 10000 AND 169999
+         AND aroid % 10000 BETWEEN 1000 AND 5899)),
+status AS (SELECT DISTINCT actsid, roid, coalesce(mft, 1) = 0 AS other, status FROM ({history.RESOLVE_STATUS_SQL})),
+assigned AS (SELECT DISTINCT actsid, roid, aroid, coalesce(mft, 1) = 0 AS other, assnro_out
+             FROM ({history.LATEST_ASSIGNMENT_DATE_SQL})),
+que AS (SELECT DISTINCT actsid, b_org, assnque FROM ({QUEUE_DATE_SQL})),
+stat AS (SELECT DISTINCT actsid, b_org, statind FROM ({STATUS_INDICATOR_SQL})),
+pick AS (SELECT DISTINCT actsid, roid, b_org, pickdt FROM ({PICK_DATE_SQL})),
+qpick AS (SELECT DISTINCT actsid, b_org, qpickind FROM ({QUEUE_PICK_SQL}))
+SELECT a.roid, a.tin, a.tintt, a.tinfs, a.actsid AS tinsid, ce.tpctrl, ce.tp, ce.tp2, ce.street, e.city, e.state,
+  z.zipcde_out AS zipcde, a.actdt, a.code AS casecode, a.subcode, status.status, e.ldind, e.risk, a.mft, a.period,
+  a.typcd AS m_type, a.aroid, assigned.assnro_out AS assnro, e.assncff, e.bodcd, a.amount, a.rtnsec,
+  a.dispcode AS dispcd, a.grpind, a.form809, a.rptcd, a.cc, a.tc, a.extrdt, a.typeid, a.tsactcd, e.totassd,
+  CASE WHEN i.tinsid IS NULL THEN 0 ELSE i.bal_941_14 END AS bal_941_14, e.grade AS casegrade, e.caseind,
+  coalesce(td.naicscd, ' ') AS naicscd, e.prgname1, e.prgname2, e.ccnipselectcd,
+  CASE WHEN i.tinsid IS NULL THEN 0 ELSE i.cnt_941_14 END AS cnt_941_14,
+  CASE WHEN i.tinsid IS NULL THEN 0 ELSE i.cnt_941 END AS cnt_941,
+  CASE WHEN i.tinsid IS NULL THEN 0 ELSE i.tdi_cnt_941 END AS tdi_cnt_941,
+  coalesce(td.tdacnt, 0) AS tdacnt, coalesce(td.tdicnt, 0) AS tdicnt, coalesce(td.modcnt, 0) AS modcnt, stat.statind,
+  b.assnfld, que.assnque, coalesce(cd.closedt_out, TIMESTAMP '1900-01-01') AS closedt, ce.dt_dod, b.xxdt, b.initdt,
+  e.dt_oa, e.dt_poa, pick.pickdt, e.dvictcd, qpick.qpickind, coalesce(td.fldhrs, 0) AS fldhrs,
+  coalesce(td.emphrs, 0) AS emphrs, coalesce(td.hrs, 0) AS hrs, ef.tothrs_out AS tothrs, i.ind_941,
+  CASE WHEN i.ind_941 = 0 THEN 'No' ELSE 'Yes' END AS formatted_ind_941, e.hinfind, si.ageind,
+  CASE WHEN regexp_full_match(e.pdtind, '[0-9]+') THEN TRY_CAST(e.pdtind AS INTEGER) END AS cauind, py.pyrent,
+  si.pyrind, e.fatcaind, e.fedconind, e.fedempind, e.irsempind, e.l903,
+  CASE WHEN coalesce(e.lfiind, '') = '' THEN 0
+       WHEN regexp_full_match(e.lfiind, '[0-9]+') THEN TRY_CAST(e.lfiind AS INTEGER) END AS lfiind,
+  e.llcind, si.rptind, e.theftind, e.inspcind, e.oicaccyr, rr.arank, 0 AS tot_irp_inc, b.emptouch, b.lsttouch,
+  ef.tottouch_out AS tottouch, ce.street2, coalesce(td.proid, 0) AS proid, 0 AS tot_inc_delq_yr,
+  0 AS prior_yr_ret_agi_amt, 0 AS txper_txpyr_amt, 0 AS prior_assgmnt_num, e.agi_amt,
+  TIMESTAMP '1900-01-01' AS prior_assgmnt_act_dt, CASE WHEN i.tinsid IS NULL THEN 0 ELSE i.bal_941 END AS bal_941,
+  sel.selcode, b.org AS b_org
+FROM act a JOIN e ON e.tinsid = a.actsid
+JOIN ({derive.CLEAN_ENTITY_SQL}) ce ON ce.tinsid = e.tinsid
+JOIN ({derive.NORMALIZE_POSTAL_CODE_SQL}) z ON z.tinsid = e.tinsid
+JOIN ({derive.RISK_RANK_SQL}) rr ON rr.tinsid = e.tinsid
+JOIN ({joins.MIN_SELECTION_CODE_SQL}) sel ON sel.tinsid = e.tinsid
+LEFT JOIN case_indicators i ON i.tinsid = e.tinsid AND i.tinfs = e.tinfs
+LEFT JOIN b ON b.tinsid = e.tinsid
+LEFT JOIN ({derive.TRAIL_DEFAULTS_SQL}) td ON td.row_id = b.row_id
+LEFT JOIN ({derive.CLOSED_DATE_SQL}) cd ON cd.row_id = b.row_id
+JOIN ({derive.EFFORT_TOTALS_SQL}) ef ON ef.tinsid = e.tinsid AND ef.org IS NOT DISTINCT FROM b.org
+JOIN ({derive.SEGMENT_INDICATORS_SQL}) si ON si.tinsid = e.tinsid AND si.org IS NOT DISTINCT FROM b.org
+JOIN ({joins.PYRENT_FLAG_SQL}) py ON py.tinsid = e.tinsid AND py.org IS NOT DISTINCT FROM b.org
+JOIN status ON status.actsid = a.actsid AND status.roid IS NOT DISTINCT FROM a.roid
+  AND status.other = (coalesce(a.mft, 1) = 0)
+JOIN assigned ON assigned.actsid = a.actsid AND assigned.roid IS NOT DISTINCT FROM a.roid
+  AND assigned.aroid IS NOT DISTINCT FROM a.aroid AND assigned.other = (coalesce(a.mft, 1) = 0)
+JOIN que ON que.actsid = a.actsid AND que.b_org IS NOT DISTINCT FROM b.org
+JOIN stat ON stat.actsid = a.actsid AND stat.b_org IS NOT DISTINCT FROM b.org
+JOIN pick ON pick.actsid = a.actsid AND pick.roid IS NOT DISTINCT FROM a.roid AND pick.b_org IS NOT DISTINCT FROM b.org
+JOIN qpick ON qpick.actsid = a.actsid AND qpick.b_org IS NOT DISTINCT FROM b.org
+"""

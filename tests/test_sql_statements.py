@@ -76,6 +76,7 @@ CASES = [
     ("unstaffed_cases", jobs.unstaffed_cases_job, caseload.UNSTAFFED_CASES_SQL, False),
     ("unfinished_runs", jobs.unfinished_runs_job, logs.UNFINISHED_RUNS_SQL, False),
     ("request_dates", jobs.request_dates_job, lookups.REQUEST_DATES_SQL, False),
+    ("snapshot_columns", stored_snapshot.snapshot_columns_job, stored_snapshot.SNAPSHOT_SQL, False),
     ("status_indicator", stored_snapshot.status_indicator_job, stored_snapshot.STATUS_INDICATOR_SQL, False),
     ("queue_date", stored_snapshot.queue_date_job, stored_snapshot.QUEUE_DATE_SQL, False),
     ("pick_date", stored_snapshot.pick_date_job, stored_snapshot.PICK_DATE_SQL, False),
