@@ -19,6 +19,8 @@ MIN_WORDS = 20
 #: A document with fewer words beside its host's frequent lines is depleted.
 MIN_WORDS_LEFT = 10
 WINDOW = 8
+#: Words at either end of a line by which a changed copy of it is known.
+EDGE = 4
 #: Odd multipliers that join the hashes of 1, 2 and 4 words to those of twice as many.
 JOIN = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
 
@@ -43,33 +45,45 @@ def repeated_words(hashes: np.ndarray) -> int:
     return int(np.minimum(np.diff(starts, append=starts[-1] + WINDOW), WINDOW).sum())
 
 
+def line_edges(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's first and last words, ``EDGE`` of them or the whole line."""
+    begin, end = hashes[starts], hashes[ends - 1]
+    for i in range(1, EDGE):
+        longer = starts + i < ends
+        begin = np.where(longer, begin * JOIN[0] + hashes[np.minimum(starts + i, ends - 1)], begin)
+        end = np.where(longer, end * JOIN[1] + hashes[np.maximum(ends - 1 - i, starts)], end)
+    return begin.view(np.int64), (~end).view(np.int64)
+
+
 def measure(text: bytes) -> dict:
-    """The counts of one text, its lines, and for each line a sketch of the rest; see :func:`quality_rules`."""
+    """The counts of one text, its distinct lines, and for each line its edges and least word pair."""
     words = text.split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     lines = [line for line in text.split(b"\n") if line.strip()]
     sizes = [len(line.split()) for line in lines]
-    least = []
+    kinds: dict[int, list[int]] = {}
     if lines:
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
         pairs = np.append(hashes[:-1] * JOIN[0] + hashes[1:], hashes[-1:])
-        least = (np.minimum.reduceat(pairs, np.cumsum([0, *sizes[:-1]])) >> np.uint64(1)).tolist()
-    kinds: dict[int, list[int]] = {}
-    for line, size, low in zip(lines, sizes, least):
-        kind = kinds.setdefault(line_hash(line), [0, low])
-        kind[0], kind[1] = kind[0] + size, min(kind[1], low)
-    first, second = (sorted(low for _, low in kinds.values()) + [0, 0])[:2]
+        pairs[ends - 1] = np.where(ends - starts == 1, hashes[ends - 1], ~np.uint64(0))  # no pair spans two lines
+        least = (np.minimum.reduceat(pairs, starts) >> np.uint64(1)).tolist()
+        begins, stops = line_edges(hashes, starts, ends)
+        for line, size, low, begin, end in zip(lines, sizes, least, begins.tolist(), stops.tolist()):
+            kind = kinds.setdefault(line_hash(line), [0, low, begin, end])
+            kind[0], kind[1] = kind[0] + size, min(kind[1], low)
     return {
         "n_words": len(words), "word_chars": len(text.translate(None, NOT_CHARACTERS)),
         "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
         "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": repeated_words(hashes),
-        "sketch": first, "lines": list(kinds), "line_words": [size for size, _ in kinds.values()],
-        "rest": [second if low == first else first for _, low in kinds.values()]}
+        "sketch": min((low for _, low, _, _ in kinds.values()), default=0),
+        "lines": [dict(zip(LINE, (line, *kind))) for line, kind in kinds.items()]}
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+LINE = ["line", "words", "least", "begin", "end"]
 MEASURED = pa.schema([("doc_id", pa.int64()), ("host", pa.int64()), *[(c, pa.int64()) for c in COUNTS],
-                      ("sketch", pa.int64()), ("lines", pa.list_(pa.int64())), ("line_words", pa.list_(pa.int64())),
-                      ("rest", pa.list_(pa.int64()))])
+                      ("sketch", pa.int64()), ("lines", pa.list_(pa.struct([(c, pa.int64()) for c in LINE])))])
 
 
 def _measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,9 +98,11 @@ def quality_rules(docs: DataFrame, max_share: float = 0.05, min_docs: int = 10)
 
     ``docs`` needs ``doc_id``, ``text`` and ``source`` (the host); other columns are
     ignored.  A line is removed if more than ``max_share`` of its host's distinct documents
-    contain it, and at least ``min_docs``.  Documents count as distinct if, beside that line, they
-    differ in the least hash of two adjacent words.  Copies and near copies nearly always share it,
-    so a text that was copied often doesn't make its own lines boilerplate.
+    contain it, and at least ``min_docs``.  Documents are compared by their own lines: those whose
+    first and last words few other documents of the host have at a line's ends.  They count as
+    distinct if they differ there in the least hash of two adjacent words; documents without own
+    lines are compared whole.  So a template of many lines doesn't hide how many documents it
+    holds, and a text that was copied often, even with changes, doesn't make its own lines boilerplate.
 
     Returns one row for each input row: ``doc_id``; ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (words in repeated 8-word windows);
@@ -98,17 +114,29 @@ def quality_rules(docs: DataFrame, max_share: float = 0.05, min_docs: int = 10)
     texts = docs.select("doc_id", F.xxhash64(F.col("source").isNull(), "source").alias("host"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     ddl = (f"doc_id long, host long, {', '.join(c + ' long' for c in COUNTS)}, sketch long, "
-           "lines array<long>, line_words array<long>, rest array<long>")
+           f"lines array<struct<{', '.join(c + ': long' for c in LINE)}>>")
     measured = stored(texts.mapInArrow(_measure_all, ddl)).withColumn("row", F.monotonically_increasing_id())
-
-    hosts = measured.groupBy("host").agg(F.count_distinct("sketch").alias("host_docs"))
-    frequent = (measured.select("host", F.explode(F.arrays_zip("lines", "rest")).alias("at"))
-                .groupBy("host", F.col("at.lines").alias("line")).agg(F.count_distinct("at.rest").alias("line_docs"))
-                .where(F.col("line_docs") >= min_docs).join(hosts, "host")
-                .where(F.col("line_docs") > max_share * F.col("host_docs")).select("host", "line"))
-    removed = (measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
-               .select("row", "host", F.col("at.lines").alias("line"), F.col("at.line_words").alias("words"))
-               .join(frequent, ["host", "line"], "left_semi")
+    lines = measured.select("row", "host", F.inline("lines"))
+
+    def often(counted: DataFrame, of: DataFrame) -> DataFrame:
+        return (counted.where(F.col("n_docs") >= min_docs).join(of, "host")
+                .where(F.col("n_docs") > max_share * F.col("host_docs")).drop("n_docs", "host_docs"))
+
+    edges = stored(often(
+        lines.select("row", "host", F.explode(F.array("begin", "end")).alias("edge"))
+        .groupBy("host", "edge").agg(F.count_distinct("row").alias("n_docs")),
+        measured.groupBy("host").agg(F.count_distinct("sketch").alias("host_docs"))))
+    begins, ends = (edges.withColumnRenamed("edge", c) for c in ("begin", "end"))
+    own = (lines.join(begins, ["host", "begin"], "left_anti").join(ends, ["host", "end"], "left_anti")
+           .groupBy("row").agg(F.min("least").alias("own")))
+    compared = stored(measured.select("row", "host", "sketch").join(own, "row", "left")
+                      .select("row", "host", F.coalesce("own", "sketch").alias("rest")))
+
+    shared = lines.join(begins, ["host", "begin"], "left_semi").select("row", "host", "line", "words")
+    frequent = often(
+        shared.join(compared.drop("host"), "row").groupBy("host", "line").agg(F.count_distinct("rest").alias("n_docs")),
+        compared.groupBy("host").agg(F.count_distinct("rest").alias("host_docs")))
+    removed = (shared.join(frequent, ["host", "line"], "left_semi")
                .groupBy("row").agg(F.sum("words").alias("removed"), F.collect_list("line").alias("dropped_lines")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))

@@ -66,6 +66,22 @@ def test_verdicts(make_docs, odd_texts):
     assert quality_rules(docs.where("false")).count() == 0
 
 
+def test_menus_of_several_lines(make_docs):
+    rng = random.Random(9)
+    menu = [prose(rng, 12) for _ in range(20)]
+    original = [prose(rng, 12) for _ in range(6)]
+    texts = [prose(rng, 60) for _ in range(400)]
+    texts += ["\n".join([*menu, prose(rng, 8)]) for _ in range(100)]  # few own words below a long menu
+    for _ in range(300):  # near copies of one text, each with another word changed
+        lines = [line.split() for line in original]
+        rng.choice(lines)[rng.randrange(12)] = prose(rng, 1)
+        texts.append("\n".join(map(" ".join, lines)))
+    got = {r.doc_id: r for r in quality_rules(make_docs(texts)).collect()}
+    assert all(got[i].kept and not got[i].dropped_lines for i in [*range(400), *range(500, 800)])
+    assert all(set(got[i].dropped_lines) == {line_hash(line.encode()) for line in menu} for i in range(400, 500))
+    assert all(got[i].words_left == 8 and not got[i].kept for i in range(400, 500))
+
+
 def test_lines_of_html():
     page = """<!DOCTYPE html><title>T &amp; t</title><style>p{x:1}</style><script>var a="</p>";</script>
     <p class="a">One <b>bold</b>\n word<br>two</p><!-- no --><ul><li>x<li> 1 &lt; 2 </ul><script>open"""
