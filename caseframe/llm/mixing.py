@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseframe.llm.tables import stored
+from caseframe.llm.tables import numbered, stored
 from caseframe.operators.scan import prefix_scan
 
 #: Documents whose running word count one task sums.
@@ -25,7 +25,7 @@ CHUNK_DOCS = 1 << 14
 
 class Mix(NamedTuple):
     """``documents``: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``.  ``pieces``: what is
-    taken, as ``shard``, ``slot``, ``doc_id``, ``start`` and ``words``; a slot is one place in the mix."""
+    taken, as ``shard``, ``slot``, ``row``, ``doc_id``, ``start`` and ``words``; a slot is one place in the mix."""
 
     documents: DataFrame
     pieces: DataFrame
@@ -105,7 +105,8 @@ def _slots(seed: int):
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
-                block_words: int = 256, shard_blocks: int = 1 << 16, seed: int = 7) -> Mix:
+                block_words: int = 256, shard_blocks: int = 1 << 16, seed: int = 7,
+                row: str | None = None) -> Mix:
     """Choose what each source gives to a mix of ``share`` times all words.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are ignored.  Sources in
@@ -113,11 +114,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     reaches the driver, as each has its own weight.  No word is taken more than ``most`` times.
     Documents without words (null or empty text) give nothing, and an empty table gives an
     empty mix.  Repeated rows are mixed one by one.  The result depends on the rows and the
-    seed only, not on how the table is partitioned.
+    seed only, not on how the table is partitioned.  ``row`` names a column that numbers the
+    rows, by which the pieces can be joined to them; without it they are numbered here.
     """
     spark = docs.sparkSession
-    rows = stored(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"),
-                              F.xxhash64("doc_id").alias("place"))).withColumn("row", F.monotonically_increasing_id())
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.xxhash64("doc_id").alias("place"),
+                        F.xxhash64("text").alias("content"), *([F.col(row).alias("row")] if row else []))
+    rows = stored(sized) if row else numbered(sized, "row")
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r["size"] for r in totals]
@@ -134,9 +137,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
     bits = max(0, (sum(r["docs"] for r in totals) // CHUNK_DOCS).bit_length())
     known = rows.join(sources, rows["source"].eqNullSafe(sources["source"])).select(
-        "row", "doc_id", "place", "size", "source_no", "source_size", "target")
-    placed = prefix_scan(known.where("size > 0").select("row", "doc_id", "place", "size", "source_no"), ["source_no"],
-                         [F.col("place"), F.col("doc_id"), F.col("size")],
+        "row", "doc_id", "place", "content", "size", "source_no", "source_size", "target")
+    placed = prefix_scan(known.where("size > 0").select("row", "doc_id", "place", "content", "size", "source_no"),
+                         ["source_no"], [F.col("place"), F.col("doc_id"), F.col("size"), F.col("content")],
                          [F.shiftright("place", 64 - bits) if bits else F.lit(0)],
                          sums={"before": F.col("size")}, inclusive=False)
     end, begin = F.col("before") + F.col("size"), F.col("block") * block_words
@@ -156,7 +159,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     documents = known.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
-    return Mix(documents, pieces.drop("row"))
+    return Mix(documents, pieces)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -164,13 +167,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A text is cut down to the words taken, and words taken again follow once more.  Documents of
     which nothing is taken are left out.  ``n_chars``, if there, is counted anew.  Rows that share
-    a ``doc_id`` each get what is taken of any of them.
+    a ``doc_id``, or have none, each get what is taken of themselves.
     """
-    pieces = mix_sources(docs, **options).pieces
-    spans = (pieces.groupBy("doc_id", "start", "words").agg(F.count("*").alias("times"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "words", "times")).alias("_spans")))
-    joined = docs.join(spans.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    mixed = joined.withColumn("text", taken_text(F.col("text"), F.col("_spans"))).drop("_id", "_spans")
+    rows = numbered(docs)
+    pieces = mix_sources(rows, row="_row", **options).pieces.withColumnRenamed("row", "_row")
+    spans = (pieces.groupBy("_row", "start", "words").agg(F.count("*").alias("times"))
+             .groupBy("_row").agg(F.collect_list(F.struct("start", "words", "times")).alias("_spans")))
+    mixed = rows.join(spans, "_row").withColumn("text", taken_text(F.col("text"), F.col("_spans"))).drop("_row", "_spans")
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else mixed
 

@@ -16,6 +16,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
+    """The stored frame with a number for each row, which stays the same whenever the frame is read."""
+    return stored(df).withColumn(name, F.monotonically_increasing_id())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked node with the smallest node it reaches.
 

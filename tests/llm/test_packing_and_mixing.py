@@ -89,6 +89,17 @@ def test_mix_does_not_depend_on_partitions(make_docs, sources):
     assert one.exceptAll(many).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_mixed_one_by_one(make_docs):
+    texts = [" ".join(f"{name}{i}" for i in range(size)) for name, size in (("a", 700), ("b", 90), ("c", 300))]
+    ids = [None, None, *[4] * 6]
+    rows = mixed_documents(make_docs(texts[:2] + texts[2:] * 6, ids=ids), block_words=64).collect()
+    assert 0 < len(rows) <= len(ids)
+    assert abs(sum(len(r.text.split()) for r in rows) - 1.5 * (700 + 90 + 6 * 300)) <= 64
+    for r in rows:
+        text = next(t for t in texts if t[0] == r.text[0])
+        assert set(r.text.split()) <= set(text.split()) and len(r.text.split()) <= 2 * len(text.split())
+
+
 def test_mixed_texts_hold_the_words_taken(make_docs, sources):
     docs = make_docs(sources)
     taken = {r.doc_id: r.taken for r in mix_sources(docs, block_words=64).documents.collect() if r.taken}
