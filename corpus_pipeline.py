@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseframe.llm.exact_dedup import exact_duplicates
@@ -16,32 +16,43 @@ from caseframe.llm.near_dedup import near_duplicates
 from caseframe.llm.packing import pack_documents
 from caseframe.llm.quality import quality_rules, without_lines
 from caseframe.llm.queries import tokenizer_json
+from caseframe.llm.tables import numbered
 from caseframe.session import work_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules reject, and their host's frequent lines from the others."""
-    kept = quality_rules(docs).where("kept").select(F.col("doc_id").alias("_id"), "dropped_lines").dropDuplicates(["_id"])
-    joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")))
-    cleaned = joined.withColumn("text", without_lines(F.col("text"), F.col("dropped_lines")))
+    rows = numbered(docs)
+    kept = quality_rules(_by_row(rows)).where("kept").select(F.col("doc_id").alias("_row"), "dropped_lines")
+    cleaned = rows.join(kept, "_row").withColumn("text", without_lines(F.col("text"), F.col("dropped_lines")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of those with the same text."""
-    return _only(docs, exact_duplicates(docs).where("kept").select("doc_id"))
+    """Keep one document of those with the same text: the one with the largest id."""
+    rows = numbered(docs)
+    groups = exact_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
+    return _one_of_each(rows, groups, F.max(F.struct("doc_id", "_row")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document that names each group of near copies."""
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    return _only(docs, groups.where("doc_id <=> component_id").select("doc_id"))
+    """Keep one document of each group of near copies: the one with the smallest id."""
+    rows = numbered(docs)
+    groups = near_duplicates(_by_row(rows), shingle_words=4, max_bits=4).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    return _one_of_each(rows, groups, F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")))
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Documents with the given ids; rows that repeat an id stay together."""
-    kept = kept.withColumnRenamed("doc_id", "_id")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The rows with their numbers as ids: ids of documents can be null or repeated."""
+    return rows.withColumn("doc_id", F.col("_row"))
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, choice: Column) -> DataFrame:
+    """The row that ``choice`` names in each group."""
+    chosen = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group").agg(choice.alias("chosen"))
+              .select(F.col("chosen._row").alias("_row")))
+    return rows.join(chosen, "_row", "left_semi").drop("_row")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
