@@ -35,20 +35,19 @@ def lines_column(html: Column) -> Column:
 def drop_site_lines(pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 5) -> DataFrame:
     """Remove lines that more than ``max_ratio`` of their host's pages contain, and at least ``min_pages``.
 
-    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  Pages with
-    the same lines count once, so that copies don't make their own content boilerplate.
+    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  Every page
+    counts, also copies: an error page that much of a site's addresses show is boilerplate.
     Returns one row for each input row: ``page_id``, ``host``, ``n_lines``, ``n_dropped``
     and ``text``, the lines that stay.  A null page has no lines and empty text.  Pages whose url
     is null or names no host share the host ''.  Repeated rows and null ids are kept row by row.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     read = stored(pages.select("page_id", host.alias("host"), lines_column(F.col("html")).alias("lines"))
-                  .withColumn("keys", F.transform("lines", lambda x: F.xxhash64(x)))
-                  .withColumn("content", F.xxhash64("keys"))).withColumn("row", F.monotonically_increasing_id())
+                  .withColumn("keys", F.transform("lines", lambda x: F.xxhash64(x)))).withColumn("row", F.monotonically_increasing_id())
 
-    totals = read.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
-    frequent = (read.select("host", "content", F.explode(F.array_distinct("keys")).alias("key"))
-                .groupBy("host", "key").agg(F.count_distinct("content").alias("line_pages"))
+    totals = read.groupBy("host").agg(F.count("*").alias("host_pages"))
+    frequent = (read.select("host", F.explode(F.array_distinct("keys")).alias("key"))
+                .groupBy("host", "key").agg(F.count("*").alias("line_pages"))
                 .where(F.col("line_pages") >= min_pages).join(totals, "host")
                 .where(F.col("line_pages") / F.col("host_pages") > max_ratio).select("host", "key"))
     dropped = (read.select("row", "host", F.explode(F.array_distinct("keys")).alias("key"))

@@ -101,6 +101,12 @@ def test_site_lines(spark):
     assert (by_id[11].text, by_id[11].n_lines, by_id[None].text, by_id[12].text) == ("", 0, "", "x")
 
 
+def test_lines_of_an_error_page_at_many_addresses(spark):
+    rows = [(i, f"https://a.example.org/{i}", "<p>Not found<p>Try again" if i < 12 else f"<p>text {i}") for i in range(30)]
+    got = drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "" if i < 12 else f"text {i}" for i in range(30)}
+
+
 def test_licenses(make_docs, odd_texts):
     rng = random.Random(8)
     texts, want = [], []
