@@ -123,3 +123,8 @@ def test_snapshot_plan_has_no_product_or_python(spark, sf001):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert df.count() > 0
+
+
+def test_unfinished_runs_of_a_pod_are_not_sorted_in_one_task(spark, sf001):
+    plan = jobs.unfinished_runs_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lead(" not in plan
