@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseframe.llm import exact_dedup, licenses, line_dedup, mixing, near_dedup, packing, quality, toxicity, warc
+from caseframe.llm import byte_tokens, exact_dedup, licenses, line_dedup, mixing, near_dedup, packing, quality, resampling
+from caseframe.llm import source_audit, toxicity, warc
 from caseframe.session import work_path
 
 
@@ -67,3 +68,22 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, tables_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    encoded = byte_tokens.encode_texts(read(spark, tables_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_tokens.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    return resampling.importance_sample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return source_audit.audit_sources(read(spark, tables_dir, "documents"))
