@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseframe.llm.tables import stored
@@ -21,8 +21,10 @@ from caseframe.llm.tables import stored
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bytes of text that are split at a time.
 SPLIT = 16 << 20
+#: Counts that a task merges before it passes them on.
+MERGED = 1 << 21
 #: Places of a shard's matrix, about.
-PLACES = 1 << 20
+PLACES = 1 << 16
 COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()),
                     ("docs", pa.int64())])
 APART = pa.schema([("lang", pa.string()), ("source", pa.string()), ("part", pa.string()), ("item", pa.string()),
@@ -52,13 +54,25 @@ def count_terms(texts: pa.RecordBatch) -> pa.Table:
                      merged["n_count"]], schema=COUNTS).filter(pc.not_equal(term, ""))
 
 
+def _merged(counts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+    names = ["lang", "source", "term"]
+    sums = pa.concat_tables(counts).group_by(names, use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+    yield from sums.select([*names, "n_sum", "docs_sum"]).rename_columns(COUNTS.names).to_batches(1 << 16)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.Table] = []
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64))
         cuts = [0, *(np.flatnonzero(np.diff(sizes // SPLIT)) + 1).tolist(), batch.num_rows]
         for first, last in zip(cuts, cuts[1:]):
             if first < last:
-                yield from count_terms(batch.slice(first, last - first)).to_batches()
+                held.append(count_terms(batch.slice(first, last - first)))
+            if sum(map(len, held)) > MERGED:
+                yield from _merged(held)
+                held = []
+    if held:
+        yield from _merged(held)
 
 
 def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -101,7 +115,7 @@ def compare_shard(shard: pa.Table, top: int) -> pa.Table:
             pa.array(np.arange(len(sources)) != number)))
 
     own = matrix[row, column]
-    common = shares(held["lang_n"].to_numpy() + 2, held["lang_total"].to_numpy() + 2 * kept)
+    common = shares(held["lang_n"].to_numpy() + 2, totals["lang_total"][0].as_py() + 2 * kept)
     more = np.flatnonzero(own > common)
     telling = pa.table([held["lang"].take(more), held["source"].take(more), pa.array(["term"] * len(more), pa.string()),
                         held["term"].take(more), pa.array(distance(own, common)[more])], schema=APART).sort_by(
@@ -124,22 +138,24 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFra
     time.  A language with one source has no pairs.  An empty table gives none.
     """
     cleaned = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    counts = stored(cleaned.mapInArrow(_count, "lang string, source string, term string, n long, docs long")
-                    .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(
-        F.col("docs") >= min_docs).drop("docs")
-    held = stored(counts.drop("docs").join(kept, ["lang", "term"]))
-
-    sources = (cleaned.select("lang", "source").distinct()
-               .join(held.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left").fillna(0, "n"))
-    langs = (sources.groupBy("lang").agg(F.count("*").alias("sources"), F.sum("n").alias("lang_total"))
-             .join(kept.groupBy("lang").agg(F.count("*").alias("kept")), "lang", "left").fillna(0, "kept")
-             .withColumn("shards", F.ceil((F.col("kept") * F.col("sources") + 1) / PLACES)))
-    columns = ["lang", "shard", "source", "term", "n", "lang_n", "lang_total", "kept"]
-    of_words = held.join(langs, "lang").withColumn("shard", F.expr("pmod(xxhash64(term), shards)"))
-    of_sources = sources.join(langs, "lang").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    shards = of_words.select(columns).union(
-        of_sources.withColumn("term", F.lit(None).cast("string")).withColumn("lang_n", F.lit(0)).select(columns))
+    # Dealt by language and word once, so that sums over a word's sources need no further shuffle.
+    counts = (cleaned.mapInArrow(_count, "lang string, source string, term string, n long, docs long")
+              .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    word = Window.partitionBy("lang", "term")
+    held = stored(counts.select(
+        "lang", "source", "term", "n", F.sum("n").over(word).alias("lang_n"), F.sum("docs").over(word).alias("docs"),
+        (F.row_number().over(word.orderBy("source")) == 1).alias("first")).where(F.col("docs") >= min_docs))
+
+    known = held.groupBy("lang", "source").agg(F.sum("n").alias("n"), F.count_if("first").alias("first"))
+    lang = Window.partitionBy("lang")
+    totals = stored(cleaned.select("lang", "source").distinct().join(known, ["lang", "source"], "left").fillna(0).select(
+        "lang", "source", "n", F.sum("n").over(lang).alias("lang_total"), F.sum("first").over(lang).alias("kept"),
+        F.count("*").over(lang).alias("sources")))
+    shards = 1 + (totals.agg(F.max(F.col("kept") * F.col("sources"))).first()[0] or 0) // PLACES
+    of_words = held.select("lang", F.expr(f"pmod(xxhash64(term), {shards})").alias("shard"), "source", "term", "n", "lang_n")
+    of_sources = totals.select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))).alias("shard"), "source",
+                               "n", "lang_total", "kept")
+    shards = of_words.unionByName(of_sources, allowMissingColumns=True)
     apart = stored(shards.groupBy("lang", "shard").applyInArrow(
         lambda shard: compare_shard(shard, top), "lang string, source string, part string, item string, value long"))
 
