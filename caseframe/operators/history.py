@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseframe.functions.columns import activity_class, seg_match, sentinel_ts
@@ -164,6 +164,29 @@ FROM case_activity a
 """
 
 
+def assignee_history(trail: DataFrame) -> DataFrame:
+    """Both classes side by side, one row per (tinsid, roid): ``status_0``, ``status_1``, ``assnro_0``, ``assnro_1``.
+
+    The same answers as :func:`status_by_segment` and :func:`max_assignment_by_segment`, for joins that
+    learn the class only later.  Two aggregates over the trail, without a join.
+    """
+    cls, dated = seg_match("segind"), F.col("extrdt")
+    by_date = trail.groupBy("tinsid", "roid", "extrdt").agg(
+        F.min(F.struct("row_id", "status")).alias("_first"),
+        *[F.max(cls == c).alias(f"_has_{c}") for c in (0, 1)],
+        *[F.max(F.when(cls == c, F.col("assnro"))).alias(f"assnro_{c}") for c in (0, 1)])
+    latest = F.struct(dated.alias("at"), F.col("_first.status").alias("status"))
+
+    def status(c: int) -> Column:
+        # A class without any date stands for the sentinel date, on which rows of the other class may lie.
+        found = F.max(F.when(F.col(f"_has_{c}") & dated.isNotNull(), latest))
+        undated = F.max(F.col(f"_has_{c}")) & found.isNull()
+        return F.when(undated, F.max(F.when(dated == sentinel_ts(), latest))["status"]).otherwise(found["status"])
+
+    return by_date.groupBy("tinsid", "roid").agg(
+        *[status(c).alias(f"status_{c}") for c in (0, 1)], *[F.max(f"assnro_{c}").alias(f"assnro_{c}") for c in (0, 1)])
+
+
 def latest_assignment_date(activity: DataFrame, trail: DataFrame, dates: DataFrame | None = None,
                            out_col: str = "assnro_out") -> DataFrame:
     """Greatest assignment date in the activity's class under either its ``roid`` or its ``aroid``.

@@ -1,10 +1,8 @@
 """The case activity snapshot and the queries that serve and check it.
 
-``case_snapshot`` is one composed plan: assignee filter, entity join,
-indicators, latest trail per organisation, resolved status and assignment
-dates, module facts, stored-function answers and the 100 output columns.
-The trail is aggregated once into per-class dates that serve both the
-status and the assignment-date lookups.
+``case_snapshot`` is one composed plan.  What is known of an entity (indicators, latest trail per
+organisation, module facts, stored-function answers) is joined per entity, and its activities are
+joined to that once, with the history of their assignees.
 
 ``legacy_case_view`` is the older parameterised query: the organisation is
 applied to the trail *before* the outer join (so activities without trail
@@ -20,16 +18,16 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseframe.functions.columns import days_ago, hierarchy_bounds, in_hierarchy, midnight, sentinel_ts, ts_lit
+from caseframe.functions.columns import (
+    activity_class, days_ago, hierarchy_bounds, in_hierarchy, midnight, sentinel_ts, ts_lit,
+)
 from caseframe.operators.derive import (
-    closed_date_col, clean_entity_cols, effort_cols, indicator_label_cols, postal_zone,
+    closed_date_col, clean_entity_cols, effort_cols, indicator_label_cols, postal_zone, prefixed,
     risk_rank_col, segment_indicator_cols, trail_default_cols,
 )
 from caseframe.operators.filters import assignee_range_filter
-from caseframe.operators.history import latest_assignment_date, resolve_status, segment_dates, status_by_segment
-from caseframe.operators.joins import (
-    attach_indicators, attach_latest_trail, attach_module_facts, entity_activity_join, pyrent_col,
-)
+from caseframe.operators.history import assignee_history, resolve_status
+from caseframe.operators.joins import attach_indicators, attach_latest_trail, attach_module_facts, pyrent_col
 from caseframe.operators.lookups import pick_date, queue_date, queue_pick, status_indicator
 from caseframe.sources.catalog import spread
 
@@ -129,40 +127,56 @@ def snapshot_columns(df: DataFrame) -> DataFrame:
     return df.select(*[cols[c].alias(c) for c in SNAPSHOT_COLUMNS])
 
 
-# Entity columns the joins and lookups use; the rest are attached after them.
+# Entity columns the lookups use; the rest are attached after them.
 JOIN_ENTITY_COLUMNS = ("tinsid", "tin", "tinfs", "tintt", "assncff", "city")
 
 
+def case_facts(t: CaseTables, answers: FunctionAnswers, org: str | None = None) -> DataFrame:
+    """All that doesn't depend on an activity: a row per entity, indicator row and organisation with trail.
+
+    ``org`` filters the trail before the outer join (legacy form).  The lookups run on narrow rows;
+    the entity's display columns are attached by a last join on its unique key.
+    """
+    f = prefixed(t.entity.select(*JOIN_ENTITY_COLUMNS), "e_")
+    f = attach_indicators(f, t.indicators, key="e_tinsid", tinfs_col="e_tinfs")
+    f = attach_latest_trail(f, t.trail, org=org, key="e_tinsid")
+    f = attach_module_facts(f, t.module, t.due_dates, key="e_tinsid", trail_key="b_tinsid")
+    f = status_indicator(f, answers.status_indicator, key="e_tinsid")
+    f = queue_date(f, answers.queue_date)
+    f = queue_pick(f, answers.intl_pick, answers.queue_pick)
+    shown = t.entity.select(F.col("tinsid").alias("_shown_tinsid"),
+                            *[F.col(c).alias(f"e_{c}") for c in t.entity.columns if c not in JOIN_ENTITY_COLUMNS])
+    return f.join(shown, f.e_tinsid == shown._shown_tinsid, "inner").drop("_shown_tinsid")
+
+
 def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
               hierarchy: tuple[int, int] | None = None, since: datetime | None = None) -> DataFrame:
     """The joined snapshot rows before the final projection.
 
-    ``org`` filters the trail before the outer join (legacy form);
-    ``hierarchy`` = (level, value) and ``since`` filter activities early so
-    the predicates reach the Parquet scan.  Only the entity columns the
-    joins need travel through them; the entity's display columns are
-    attached by one last join on its unique key, so every shuffle in
-    between moves narrower rows.
+    Activities go through four joins: the history of either assignee, the facts of their
+    entity, and the pick date, which depends on both.  An activity's class, which picks its status
+    and assignment date, comes from the indicator row's ``mft``, not from its own.  ``hierarchy`` =
+    (level, value) and ``since`` filter activities early, so that they reach the Parquet scan.
     """
     a = assignee_range_filter(t.activity)
     if hierarchy is not None:
         a = a.filter(in_hierarchy("roid", *hierarchy))
     if since is not None:
         a = a.filter(F.col("actdt") >= ts_lit(since))
-    j = entity_activity_join(t.entity.select(*JOIN_ENTITY_COLUMNS), spread(a))
-    j = attach_indicators(j, t.indicators, key="actsid", tinfs_col="e_tinfs")
-    j = attach_latest_trail(j, t.trail, org=org, key="actsid")
-    dates = segment_dates(t.trail)
-    j = resolve_status(j, t.trail, statuses=status_by_segment(t.trail, dates))
-    j = latest_assignment_date(j, t.trail, dates=dates, out_col="assnro")
-    j = attach_module_facts(j, t.module, t.due_dates, key="actsid", trail_key="b_tinsid")
-    j = status_indicator(j, answers.status_indicator)
-    j = queue_date(j, answers.queue_date)
-    j = pick_date(j, answers.pick_date)
-    j = queue_pick(j, answers.intl_pick, answers.queue_pick)
-    shown = t.entity.select(F.col("tinsid").alias("_shown_tinsid"),
-                            *[F.col(c).alias(f"e_{c}") for c in t.entity.columns if c not in JOIN_ENTITY_COLUMNS])
-    return j.join(shown, j.actsid == shown._shown_tinsid, "inner").drop("_shown_tinsid")
+    history = assignee_history(t.trail)
+    own, other = prefixed(history, "r_"), prefixed(history.drop("status_0", "status_1"), "a_")
+    a = spread(a)
+    j = a.join(own, (a.actsid == own.r_tinsid) & (a.roid == own.r_roid), "left")
+    j = j.join(other, (j.actsid == other.a_tinsid) & (j.aroid == other.a_roid), "left")
+    facts = case_facts(t, answers, org)
+    j = j.join(facts, j.actsid == facts.e_tinsid, "inner")
+
+    def of_class(name: str) -> Column:
+        return F.when(activity_class("c_mft") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
+
+    j = j.withColumns({"status": F.coalesce(of_class("r_status"), F.lit("P")),
+                       "assnro": F.greatest(of_class("r_assnro"), of_class("a_assnro"))})
+    return pick_date(j, answers.pick_date)
 
 
 def case_snapshot(t: CaseTables, answers: FunctionAnswers) -> DataFrame:

@@ -162,16 +162,15 @@ act AS (
          AND roid % 10000 BETWEEN 1000 AND 5899)
      OR (aroid BETWEEN 21011000 AND 35165899 AND aroid % 1000000 BETWEEN 10000 AND 169999
          AND aroid % 10000 BETWEEN 1000 AND 5899)),
-status AS (SELECT DISTINCT actsid, roid, coalesce(mft, 1) = 0 AS other, status FROM ({history.RESOLVE_STATUS_SQL})),
-assigned AS (SELECT DISTINCT actsid, roid, aroid, coalesce(mft, 1) = 0 AS other, assnro_out
-             FROM ({history.LATEST_ASSIGNMENT_DATE_SQL})),
+status AS ({history.STATUS_BY_SEGMENT_SQL}),
+assigned AS ({history.MAX_ASSIGNMENT_BY_SEGMENT_SQL}),
 que AS (SELECT DISTINCT actsid, b_org, assnque FROM ({QUEUE_DATE_SQL})),
 stat AS (SELECT DISTINCT actsid, b_org, statind FROM ({STATUS_INDICATOR_SQL})),
 pick AS (SELECT DISTINCT actsid, roid, b_org, pickdt FROM ({PICK_DATE_SQL})),
 qpick AS (SELECT DISTINCT actsid, b_org, qpickind FROM ({QUEUE_PICK_SQL}))
 SELECT a.roid, a.tin, a.tintt, a.tinfs, a.actsid AS tinsid, ce.tpctrl, ce.tp, ce.tp2, ce.street, e.city, e.state,
-  z.zipcde_out AS zipcde, a.actdt, a.code AS casecode, a.subcode, status.status, e.ldind, e.risk, a.mft, a.period,
-  a.typcd AS m_type, a.aroid, assigned.assnro_out AS assnro, e.assncff, e.bodcd, a.amount, a.rtnsec,
+  z.zipcde_out AS zipcde, a.actdt, a.code AS casecode, a.subcode, coalesce(status.status, 'P') AS status, e.ldind, e.risk, a.mft, a.period,
+  a.typcd AS m_type, a.aroid, greatest(own.max_assnro, other.max_assnro) AS assnro, e.assncff, e.bodcd, a.amount, a.rtnsec,
   a.dispcode AS dispcd, a.grpind, a.form809, a.rptcd, a.cc, a.tc, a.extrdt, a.typeid, a.tsactcd, e.totassd,
   CASE WHEN i.tinsid IS NULL THEN 0 ELSE i.bal_941_14 END AS bal_941_14, e.grade AS casegrade, e.caseind,
   coalesce(td.naicscd, ' ') AS naicscd, e.prgname1, e.prgname2, e.ccnipselectcd,
@@ -204,10 +203,12 @@ LEFT JOIN ({derive.CLOSED_DATE_SQL}) cd ON cd.row_id = b.row_id
 JOIN ({derive.EFFORT_TOTALS_SQL}) ef ON ef.tinsid = e.tinsid AND ef.org IS NOT DISTINCT FROM b.org
 JOIN ({derive.SEGMENT_INDICATORS_SQL}) si ON si.tinsid = e.tinsid AND si.org IS NOT DISTINCT FROM b.org
 JOIN ({joins.PYRENT_FLAG_SQL}) py ON py.tinsid = e.tinsid AND py.org IS NOT DISTINCT FROM b.org
-JOIN status ON status.actsid = a.actsid AND status.roid IS NOT DISTINCT FROM a.roid
-  AND status.other = (coalesce(a.mft, 1) = 0)
-JOIN assigned ON assigned.actsid = a.actsid AND assigned.roid IS NOT DISTINCT FROM a.roid
-  AND assigned.aroid IS NOT DISTINCT FROM a.aroid AND assigned.other = (coalesce(a.mft, 1) = 0)
+LEFT JOIN status ON status.tinsid = a.actsid AND status.roid = a.roid
+  AND status.seg_match = CASE WHEN i.mft = 0 THEN 0 ELSE 1 END
+LEFT JOIN assigned own ON own.tinsid = a.actsid AND own.roid = a.roid
+  AND own.seg_match = CASE WHEN i.mft = 0 THEN 0 ELSE 1 END
+LEFT JOIN assigned other ON other.tinsid = a.actsid AND other.roid = a.aroid
+  AND other.seg_match = CASE WHEN i.mft = 0 THEN 0 ELSE 1 END
 JOIN que ON que.actsid = a.actsid AND que.b_org IS NOT DISTINCT FROM b.org
 JOIN stat ON stat.actsid = a.actsid AND stat.b_org IS NOT DISTINCT FROM b.org
 JOIN pick ON pick.actsid = a.actsid AND pick.roid IS NOT DISTINCT FROM a.roid AND pick.b_org IS NOT DISTINCT FROM b.org
