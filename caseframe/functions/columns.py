@@ -138,3 +138,15 @@ def order_key(spec: Iterable[tuple]) -> Column:
         fields.append(flag.alias(f"n{i}"))
         fields.append((x if ascending else -x).alias(f"v{i}"))
     return F.struct(*fields)
+
+
+def interleaved(parts: list[Column], bits: int) -> Column:
+    """One number from the bits of several numbers below ``2**bits``, highest bits first and in turn.
+
+    Rows that are close in any one of them are often close in this order too.
+    """
+    key = F.lit(0).cast("bigint")
+    for bit in range(bits - 1, -1, -1):
+        for part in parts:
+            key = F.shiftleft(key, 1).bitwiseOR(F.shiftright(part, bit).bitwiseAND(1))
+    return key

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from caseframe.functions.columns import sentinel_ts
-from caseframe.operators import caseload, derive, filters, history, joins, logs, lookups, reconcile, roles, rollup, stats
+from caseframe.operators import caseload, derive, filters, histograms, history, joins, logs, lookups, reconcile, roles, rollup
+from caseframe.operators import stats
 from caseframe.operators import trail_match as tm
 from caseframe.plans import snapshot as snap
 from caseframe.session import work_path
@@ -240,6 +241,32 @@ def unstaffed_cases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return caseload.unstaffed_cases(t.trail, t.roles)
 
 
+def overdue_balances_job(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    t = _t(spark, tables_dir)
+    return caseload.overdue_balances(t.trail, t.balance, t.due_dates, as_of)
+
+
+def activity_holder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return caseload.activity_holder(t.activity, t.trail)
+
+
+def recurring_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.recurring_errors(_batch_logs(spark, tables_dir))
+
+
+def session_peak_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.session_peak(_t(spark, tables_dir).sessions)
+
+
+def column_histograms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoints of every column of the large case tables, as gathered after each refresh."""
+    t = _t(spark, tables_dir)
+    tables = {"case_activity": t.activity, "assign_trail": t.trail, "module_balance": t.balance}
+    found = [histograms.column_histograms(df).select(F.lit(name).alias("table"), "*") for name, df in tables.items()]
+    return found[0].union(found[1]).union(found[2])
+
+
 def unfinished_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.unfinished_runs(_batch_logs(spark, tables_dir))
 

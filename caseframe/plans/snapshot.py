@@ -11,7 +11,7 @@ in that organisation stay), and age counts from the exact instant.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Sequence
 
@@ -26,7 +26,7 @@ from caseframe.operators.derive import (
     risk_rank_col, segment_indicator_cols, trail_default_cols,
 )
 from caseframe.operators.filters import assignee_range_filter
-from caseframe.operators.history import assignee_history, resolve_status
+from caseframe.operators.history import assignee_history, latest_trail, resolve_status
 from caseframe.operators.joins import attach_indicators, attach_latest_trail, attach_module_facts, pyrent_col
 from caseframe.operators.lookups import pick_date, queue_date, queue_pick, status_indicator
 from caseframe.sources.catalog import spread
@@ -84,8 +84,8 @@ CONSTANT_ZEROS = ("tot_irp_inc", "tot_inc_delq_yr", "prior_yr_ret_agi_amt", "txp
                   "prior_assgmnt_num")
 
 
-def snapshot_columns(df: DataFrame) -> DataFrame:
-    """Final order and names of the 100 snapshot columns from the joined row.
+def snapshot_columns(df: DataFrame, *more: str) -> DataFrame:
+    """Final order and names of the 100 snapshot columns from the joined row, and those named in ``more``.
 
     Expects activity columns unprefixed, entity columns as ``e_*``, the
     latest trail as ``b_*``, indicator columns, and ``status``, ``assnro``,
@@ -124,22 +124,29 @@ def snapshot_columns(df: DataFrame) -> DataFrame:
         "b_org": b("org"),
     })
     cols.update({c: F.lit(0) for c in CONSTANT_ZEROS})
-    return df.select(*[cols[c].alias(c) for c in SNAPSHOT_COLUMNS])
+    return df.select(*[cols[c].alias(c) for c in SNAPSHOT_COLUMNS], *more)
 
 
 # Entity columns the lookups use; the rest are attached after them.
 JOIN_ENTITY_COLUMNS = ("tinsid", "tin", "tinfs", "tintt", "assncff", "city")
 
 
-def case_facts(t: CaseTables, answers: FunctionAnswers, org: str | None = None) -> DataFrame:
+def case_facts(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
+               orgs: Sequence[str] | None = None) -> DataFrame:
     """All that doesn't depend on an activity: a row per entity, indicator row and organisation with trail.
 
-    ``org`` filters the trail before the outer join (legacy form).  The lookups run on narrow rows;
+    ``org`` filters the trail before the outer join (legacy form).  ``orgs`` gives the legacy form for several
+    organisations at once: a row for each, named in ``for_org``, with or without trail there.  The lookups run on narrow rows;
     the entity's display columns are attached by a last join on its unique key.
     """
     f = prefixed(t.entity.select(*JOIN_ENTITY_COLUMNS), "e_")
     f = attach_indicators(f, t.indicators, key="e_tinsid", tinfs_col="e_tinfs")
-    f = attach_latest_trail(f, t.trail, org=org, key="e_tinsid")
+    if orgs is None:
+        f = attach_latest_trail(f, t.trail, org=org, key="e_tinsid")
+    else:
+        f = f.withColumn("for_org", F.explode(F.array(*map(F.lit, orgs))))
+        b = prefixed(latest_trail(t.trail.filter(F.col("org").isin(*orgs))), "b_")
+        f = f.join(b, (f.e_tinsid == b.b_tinsid) & (f.for_org == b.b_org), "left")
     f = attach_module_facts(f, t.module, t.due_dates, key="e_tinsid", trail_key="b_tinsid")
     f = status_indicator(f, answers.status_indicator, key="e_tinsid")
     f = queue_date(f, answers.queue_date)
@@ -150,7 +157,8 @@ def case_facts(t: CaseTables, answers: FunctionAnswers, org: str | None = None)
 
 
 def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
-              hierarchy: tuple[int, int] | None = None, since: datetime | None = None) -> DataFrame:
+              hierarchy: tuple[int, int] | None = None, since: datetime | None = None,
+              orgs: Sequence[str] | None = None) -> DataFrame:
     """The joined snapshot rows before the final projection.
 
     Activities go through four joins: the history of either assignee, the facts of their
@@ -168,7 +176,7 @@ def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
     a = spread(a)
     j = a.join(own, (a.actsid == own.r_tinsid) & (a.roid == own.r_roid), "left")
     j = j.join(other, (j.actsid == other.a_tinsid) & (j.aroid == other.a_roid), "left")
-    facts = case_facts(t, answers, org)
+    facts = case_facts(t, answers, org, orgs)
     j = j.join(facts, j.actsid == facts.e_tinsid, "inner")
 
     def of_class(name: str) -> Column:
@@ -367,3 +375,43 @@ FROM ({union}) ORDER BY set_id
 
 
 SLICE_PARITY_REPORT_SQL = slice_parity_report_sql()
+
+
+def cutover_value_check(legacy: CaseTables, current: CaseTables, answers: FunctionAnswers,
+                        sets: Sequence[tuple[str | int, ...]] = PARITY_SETS,
+                        as_of: datetime | str = "2024-07-01 09:30:00") -> DataFrame:
+    """Which snapshot columns would show other values than the legacy view, for each parameter set.
+
+    The legacy view of all sets is one plan over ``legacy``, the snapshot one over ``current``.  Returns ``set_id``, ``column``,
+    ``keys`` (distinct keys on both sides), ``differing`` (those whose sets of distinct values differ) and ``passed``.
+    NULL is a value like any other, also in keys.  Rows are reduced to distinct values before they are shuffled.
+    """
+    values = [c for c in SNAPSHOT_COLUMNS if c not in SLICE_KEY]
+    branch = F.lit(False)
+    for _, _, level, value, _ in sets:
+        branch = branch | in_hierarchy("roid", level, value)
+    oldest = min(days_ago(as_of, s[4]) for s in sets)
+
+    def side(t: CaseTables, whole_days: bool, **form) -> DataFrame:
+        """The rows of each set, by its organisation, branch and age."""
+        t = replace(t, activity=t.activity.filter(branch & (F.col("actdt") >= ts_lit(oldest))))
+        rows = case_rows(t, answers, **form)
+        org = "for_org" if form else "b_org"
+        within = [F.when((F.col(org) == s[1]) & in_hierarchy("roid", s[2], s[3])
+                         & (F.col("actdt") >= ts_lit(days_ago(as_of, s[4], whole_days))), F.lit(s[0])) for s in sets]
+        rows = rows.withColumn("_sets", F.array_compact(F.array(*within))).filter(F.size("_sets") > 0)
+        return snapshot_columns(rows, "_sets").withColumn("set_id", F.explode("_sets")).drop("_sets").withColumn(
+            "_legacy", F.lit(not whole_days))
+
+    both = side(legacy, False, orgs=sorted({s[1] for s in sets})).unionByName(side(current, True))
+    held = both.groupBy("set_id", *SLICE_KEY).agg(
+        F.min("_legacy").alias("_new"), F.max("_legacy").alias("_old"),
+        *[F.collect_set(F.when(F.col("_legacy") == old, F.struct(c))).alias(f"{c}_{old}") for c in values for old in (True, False)])
+    shared = held.filter(F.col("_old") & ~F.col("_new"))
+    counted = shared.groupBy("set_id").agg(F.count("*").alias("keys"), *[
+        F.count_if(F.sort_array(f"{c}_True") != F.sort_array(f"{c}_False")).alias(c) for c in values])
+    figures = counted.select("set_id", "keys", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("differing")) for c in values])).alias("_c")).select("set_id", "_c.*", "keys")
+    every = legacy.entity.sparkSession.createDataFrame([(s[0], c) for s in sets for c in values], "set_id INT, column STRING")
+    return every.join(figures, ["set_id", "column"], "left").fillna(0, ["keys", "differing"]).select(
+        "set_id", "column", "keys", "differing", (F.col("differing") == 0).alias("passed"))

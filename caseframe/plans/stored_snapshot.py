@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +111,69 @@ def snapshot_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                as_of="2024-07-01 00:00:00")
 
 
+def cutover_value_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Before cutover: columns in which the snapshot differs from the legacy view on the replica's entities."""
+    now = case_tables(spark, tables_dir)
+    return snap.cutover_value_check(replace(now, entity=Tables(spark, tables_dir).replica), now, function_answers(spark, tables_dir))
+
+
+#: Searches by date (June 2024), assignee and entity: the column, its least and its greatest value.
+SEARCHES = {
+    "date": ("actdt", datetime(2024, 6, 1), datetime(2024, 6, 30, 23, 59, 59, 999999)),
+    "assignee": ("roid", 26133700, 26133799),
+    "entity": ("tinsid", 3000000017, 3000000017),
+}
+
+
+def snapshot_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the snapshot so that searches by date, assignee or entity alone read few files, and report how few."""
+    target = f"{snapshot_target(spark, tables_dir)}-search"
+    sinks.write_for_search(snapshot_columns_job(spark, tables_dir), target, [c for c, _, _ in SEARCHES.values()])
+    return sinks.files_to_read(sinks.read_versioned(spark, target), SEARCHES)
+
+
+def update_snapshot(target: str, before: snap.CaseTables, now: snap.CaseTables, answers: snap.FunctionAnswers) -> DataFrame:
+    """Bring the stored snapshot up to date after entities changed; returns the changes by entity.
+
+    ``before`` and ``now`` differ in their entities only.  Rows are built for the entities that are new, gone or changed, and
+    compared with their stored ones.  If any differ, a new version is committed: the other entities' stored rows
+    as they are, and the new rows.  Returns ``tinsid``, ``removed`` and ``added`` (rows that only the old or the new
+    version has, repeats counted) for each entity whose rows change.
+    """
+    spark = now.entity.sparkSession
+    old, new = (t.entity.select("tinsid", F.struct(*now.entity.columns).alias(side)) for t, side in ((before, "old"), (now, "new")))
+    path = f"{target}-work/{uuid.uuid4().hex}"
+    (old.join(new, "tinsid", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select("tinsid")
+     .write.parquet(f"{path}/entities"))
+    affected = spark.read.parquet(f"{path}/entities")
+
+    def only(df: DataFrame, key: str) -> DataFrame:
+        return df.join(affected, df[key] == affected.tinsid, "left_semi")
+
+    part = snap.CaseTables(only(now.entity, "tinsid"), only(now.activity, "actsid"), only(now.trail, "tinsid"),
+                           only(now.module, "emodsid"), only(now.indicators, "tinsid"), now.due_dates)
+    snap.case_snapshot(part, answers).write.parquet(f"{path}/rows")
+    stored, built = sinks.read_versioned(spark, target), spark.read.parquet(f"{path}/rows")
+    columns = list(snap.SNAPSHOT_COLUMNS)
+    more = (only(stored, "tinsid").select(*columns, F.lit(-1).alias("_n"))
+            .union(built.select(*columns, F.lit(1).alias("_n"))).groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n <> 0"))
+    more.groupBy("tinsid").agg(F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("removed"),
+                               F.sum(F.greatest("_n", F.lit(0))).alias("added")).write.parquet(f"{path}/changes")
+    changes = spark.read.parquet(f"{path}/changes")
+    if not changes.isEmpty():
+        sinks.snapshot_refresh(stored.join(affected, "tinsid", "left_anti").select(columns).union(built.select(columns)), target)
+    return changes
+
+
+def snapshot_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the snapshot of the entities as the replica has them, then bring it up to date; returns the changes."""
+    target = f"{snapshot_target(spark, tables_dir)}-update"
+    now, answers = case_tables(spark, tables_dir), function_answers(spark, tables_dir)
+    before = replace(now, entity=Tables(spark, tables_dir).replica)
+    sinks.snapshot_refresh(snap.case_snapshot(before, answers), target)
+    return update_snapshot(target, before, now, answers)
+
+
 _JOINED_SQL = """
 WITH latest AS (
   SELECT tinsid, NULLIF(org, '') AS org, NULLIF(status, '') AS status, segind, assnro, proid, zipcde,

@@ -16,10 +16,12 @@ import uuid
 from typing import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caseframe.functions.columns import interleaved, micros_since_epoch
+
 VERSIONS = "_versions"
 COMMITS = "_commits"
 BUILD = "_build"        # names each build's folder, as a partition column that readers drop
@@ -67,6 +69,50 @@ def write_versioned(df: DataFrame, target: str, partition_cols: Sequence[str] =
     return version
 
 
+def write_for_search(df: DataFrame, target: str, cols: Sequence[str], files: int | None = None, bits: int = 8) -> str:
+    """Commit ``df`` as a version of ``target`` in which a filter on any one of ``cols`` reads few files.
+
+    Each column is cut into parts of about equal size, at bounds from a sketch.  Rows are ordered by the bits of
+    their parts' numbers, taken from the columns in turn, so every file covers a small range of each column.
+    Numbers and timestamps will do; rows without a value are in the first part.  ``files`` is their least number (default:
+    that of shuffle partitions, at least 64).
+    """
+    spark = df.sparkSession
+    files = files or max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    numbers = [micros_since_epoch(c) if df.schema[c].dataType.typeName().startswith("timestamp") else F.col(c) for c in cols]
+    cuts = df.select(*[n.cast("double").alias(c) for c, n in zip(cols, numbers)]).approxQuantile(
+        list(cols), [i / 2**bits for i in range(1, 2**bits)], 2.0 ** -bits / 4)
+
+    def part(number: Column, bounds: list[float]) -> Column:
+        """How many bounds the number reaches; 0 for null."""
+        reached = F.filter(F.array(*map(F.lit, sorted(set(bounds)))), lambda bound: bound <= number)
+        return F.when(number.isNull(), 0).otherwise(F.size(reached))
+
+    parts = [part(number, bounds) for number, bounds in zip(numbers, cuts)]
+    version = _new_version()
+    ordered = df.withColumn("_place", interleaved(parts, bits)).repartitionByRange(files, "_place", *cols)
+    ordered.sortWithinPartitions("_place", *cols).drop("_place").write.parquet(f"{target}/{VERSIONS}/{BUILD}={version}")
+    _commit(spark, target, version, [f"{BUILD}={version}"])
+    return version
+
+
+def files_to_read(stored: DataFrame, searches: dict[str, tuple[str, object, object]]) -> DataFrame:
+    """What each search for values between two bounds finds in a stored table, and how many files it has to open.
+
+    ``searches`` maps a name to a column, its least and its greatest value.  Returns ``search``, ``rows`` (those that match),
+    ``files`` (all that hold rows) and ``candidates``, the files whose own least and greatest value leave a match possible.
+    """
+    per_file = stored.groupBy(F.col("_metadata.file_path")).agg(*[
+        figure for name, (c, low, high) in searches.items() for figure in (
+            F.count_if(F.col(c).between(F.lit(low), F.lit(high))).alias(f"{name}_rows"),
+            F.coalesce((F.min(c) <= F.lit(high)) & (F.max(c) >= F.lit(low)), F.lit(False)).alias(f"{name}_open"))])
+    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("search"), F.col(f"{name}_rows").alias("rows"),
+                                        F.col("files"), F.col(f"{name}_open").alias("candidates")) for name in searches]))
+    return per_file.agg(F.count("*").alias("files"), *[
+        total for name in searches for total in (F.coalesce(F.sum(f"{name}_rows"), F.lit(0)).alias(f"{name}_rows"),
+                                                 F.count_if(f"{name}_open").alias(f"{name}_open"))]).select(rows.alias("_r")).select("_r.*")
+
+
 def current_folders(spark: SparkSession, target: str) -> list[str]:
     """The folders, below the versions folder, that make up the newest committed version."""
     versions = committed_versions(spark, target)

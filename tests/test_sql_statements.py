@@ -81,6 +81,10 @@ CASES = [
     ("queue_date", stored_snapshot.queue_date_job, stored_snapshot.QUEUE_DATE_SQL, False),
     ("pick_date", stored_snapshot.pick_date_job, stored_snapshot.PICK_DATE_SQL, False),
     ("queue_pick", stored_snapshot.queue_pick_job, stored_snapshot.QUEUE_PICK_SQL, False),
+    ("session_peak", jobs.session_peak_job, stats.SESSION_PEAK_SQL, False),
+    ("recurring_errors", jobs.recurring_errors_job, logs.RECURRING_ERRORS_SQL, False),
+    ("overdue_balances", jobs.overdue_balances_job, caseload.OVERDUE_BALANCES_SQL, False),
+    ("activity_holder", jobs.activity_holder_job, caseload.ACTIVITY_HOLDER_SQL, False),
     ("suspect_trail_export", jobs.suspect_trail_export_job, tm.SUSPECT_TRAILS_SQL, False),
 ]
 
