@@ -3,7 +3,7 @@
 Each sender, a batch of documents, sorts the fingerprints of its texts and sends every
 owner its share as Golomb-Rice codes.  An owner sees all copies of a fingerprint and
 answers each message with a bitmap of those that occurred elsewhere.  Only the suspects'
-texts are then shuffled and compared byte by byte.
+texts, picked by a Bloom filter of their ids, are then shuffled and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseframe.llm.tables import stored
+from caseframe.llm.tables import likely_in, stored
 
 #: Bits of a fingerprint that an owner compares; the owner itself is drawn from other bits.
 PRINT_BITS = 48
@@ -113,9 +113,9 @@ def exact_duplicates(docs: DataFrame, owners: int | None = None) -> DataFrame:
                     (doc["twice"] | bit).alias("suspect")))
     rows = stored(rows)
 
-    suspects = rows.where("suspect").select("doc_id").distinct()
-    same = (texts.join(suspects, texts["doc_id"].eqNullSafe(suspects["doc_id"]), "left_semi")
-            .groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # The filter keeps all suspects' texts.  The few others that pass it are compared too, and match nothing.
+    suspect = likely_in(rows.where("suspect").select("doc_id"))
+    same = (texts.where(suspect(F.col("doc_id"))).groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
             .where("group_size > 1")
             .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
     return rows.join(same, "text_sha256", "left").select(

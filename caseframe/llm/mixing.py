@@ -120,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     spark = docs.sparkSession
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.xxhash64("doc_id").alias("place"),
                         F.xxhash64("text").alias("content"), *([F.col(row).alias("row")] if row else []))
-    rows = stored(sized) if row else numbered(sized, "row")
+    rows = stored(sized) if row else stored(sized).withColumn("row", F.monotonically_increasing_id())
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r["size"] for r in totals]
