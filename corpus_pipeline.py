@@ -16,22 +16,25 @@ from caseframe.llm.near_dedup import near_duplicates
 from caseframe.llm.packing import pack_documents
 from caseframe.llm.quality import quality_rules, without_lines
 from caseframe.llm.queries import tokenizer_json
-from caseframe.llm.tables import numbered
+from caseframe.llm.tables import numbered, sent_if_few, stored
 from caseframe.session import work_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules reject, and their host's frequent lines from the others."""
     rows = numbered(docs)
-    kept = quality_rules(_by_row(rows)).where("kept").select(F.col("doc_id").alias("_row"), "dropped_lines")
-    cleaned = rows.join(kept, "_row").withColumn("text", without_lines(F.col("text"), F.col("dropped_lines")))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = sent_if_few(quality_rules(_by_row(rows)).where("NOT kept OR size(dropped_lines) > 0").select(
+        F.col("doc_id").alias("_row"), "kept", "dropped_lines"))
+    left = rows.join(changed, "_row", "left").where("kept IS NOT FALSE")
+    text = F.when(F.col("kept"), without_lines(F.col("text"), F.col("dropped_lines"))).otherwise(F.col("text"))
+    return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those with the same text: the one with the largest id."""
     rows = numbered(docs)
-    groups = exact_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
+    groups = exact_duplicates(_by_row(rows)).where("group_size > 1").select(
+        F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
     return _one_of_each(rows, groups, F.max(F.struct("doc_id", "_row")))
 
 
@@ -49,10 +52,11 @@ def _by_row(rows: DataFrame) -> DataFrame:
 
 
 def _one_of_each(rows: DataFrame, groups: DataFrame, choice: Column) -> DataFrame:
-    """The row that ``choice`` names in each group."""
-    chosen = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group").agg(choice.alias("chosen"))
-              .select(F.col("chosen._row").alias("_row")))
-    return rows.join(chosen, "_row", "left_semi").drop("_row")
+    """All rows but those that share a group with the one that ``choice`` names there."""
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"))
+    chosen = members.groupBy("group").agg(choice["_row"].alias("chosen"), F.count("*").alias("n")).where("n > 1")
+    dropped = sent_if_few(members.join(chosen, "group").where("_row <> chosen").select("_row"))
+    return rows.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
