@@ -21,6 +21,8 @@ MIN_WORDS_LEFT = 10
 WINDOW = 8
 #: Words at either end of a line by which a changed copy of it is known.
 EDGE = 4
+#: Adjacent words by which documents are compared: distinct documents seldom share them, near copies share most.
+RUN = 3
 #: Odd multipliers that join the hashes of 1, 2 and 4 words to those of twice as many.
 JOIN = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
 
@@ -56,7 +58,7 @@ def line_edges(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
 
 
 def measure(text: bytes) -> dict:
-    """The counts of one text, its distinct lines, and for each line its edges and least word pair."""
+    """The counts of one text, its distinct lines, and for each line its edges and the least hash of three words in it."""
     words = text.split()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -65,10 +67,16 @@ def measure(text: bytes) -> dict:
     if lines:
         ends = np.cumsum(sizes)
         starts = ends - sizes
-        pairs = np.append(hashes[:-1] * JOIN[0] + hashes[1:], hashes[-1:])
-        pairs[ends - 1] = np.where(ends - starts == 1, hashes[ends - 1], ~np.uint64(0))  # no pair spans two lines
-        least = (np.minimum.reduceat(pairs, starts) >> np.uint64(1)).tolist()
         begins, stops = line_edges(hashes, starts, ends)
+        runs = np.full(len(hashes), ~np.uint64(0))
+        pairs = hashes[:-1] * JOIN[0] + hashes[1:]
+        runs[:max(0, len(hashes) - RUN + 1)] = (pairs[:-1] * JOIN[1] + hashes[2:]) >> np.uint64(2)
+        for back in range(1, RUN):  # no run spans two lines
+            runs[np.maximum(ends - back, starts)] = ~np.uint64(0)
+        # A shorter line counts whole, and only where a text has no longer one: many texts share short lines.
+        short = ends - starts < RUN
+        runs[starts[short]] = begins[short].view(np.uint64) >> np.uint64(2) | np.uint64(1 << 62)
+        least = (np.minimum.reduceat(runs, starts) & np.uint64((1 << 63) - 1)).tolist()
         for line, size, low, begin, end in zip(lines, sizes, least, begins.tolist(), stops.tolist()):
             kind = kinds.setdefault(line_hash(line), [0, low, begin, end])
             kind[0], kind[1] = kind[0] + size, min(kind[1], low)
@@ -88,9 +96,11 @@ MEASURED = pa.schema([("doc_id", pa.int64()), ("host", pa.int64()), *[(c, pa.int
 
 def _measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [{"doc_id": doc_id, "host": host} | measure(text.as_buffer().to_pybytes()) for doc_id, host, text
-                in zip(batch["doc_id"].to_pylist(), batch["host"].to_pylist(), batch["text"])]
-        yield pa.RecordBatch.from_pylist(rows, MEASURED)
+        for at in range(0, batch.num_rows, 500):  # the rows' lines take much more memory than their texts
+            part = batch.slice(at, 500)
+            rows = [{"doc_id": doc_id, "host": host} | measure(text.as_buffer().to_pybytes()) for doc_id, host, text
+                    in zip(part["doc_id"].to_pylist(), part["host"].to_pylist(), part["text"])]
+            yield pa.RecordBatch.from_pylist(rows, MEASURED)
 
 
 def quality_rules(docs: DataFrame, max_share: float = 0.05, min_docs: int = 10) -> DataFrame:
@@ -100,7 +110,7 @@ def quality_rules(docs: DataFrame, max_share: float = 0.05, min_docs: int = 10)
     ignored.  A line is removed if more than ``max_share`` of its host's distinct documents
     contain it, and at least ``min_docs``.  Documents are compared by their own lines: those whose
     first and last words few other documents of the host have at a line's ends.  They count as
-    distinct if they differ there in the least hash of two adjacent words; documents without own
+    distinct if they differ there in the least hash of three adjacent words; documents without own
     lines are compared whole.  So a template of many lines doesn't hide how many documents it
     holds, and a text that was copied often, even with changes, doesn't make its own lines boilerplate.
 

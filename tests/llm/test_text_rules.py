@@ -82,6 +82,23 @@ def test_menus_of_several_lines(make_docs):
     assert all(got[i].words_left == 8 and not got[i].kept for i in range(400, 500))
 
 
+@pytest.mark.parametrize("count", [2000, 12_000])
+def test_a_lines_share_of_documents_is_counted_rightly_at_any_size(make_docs, count):
+    """Made-up documents from few common words; all documents differ, so each line's share can be counted directly."""
+    rng = random.Random(count)
+    words = [prose(rng, 1) for _ in range(800)]
+    common = [1 / (i + 3) for i in range(800)]
+    stays, goes = "this line is in four of a hundred documents", "this one is in six of a hundred"
+    texts = []
+    for i in range(count):
+        lines = [" ".join(rng.choices(words, common, k=40)) for _ in range(5)]
+        texts.append("\n".join(lines + [stays] * (i % 25 == 0) + [goes] * (i % 50 in (1, 2, 3))))
+    assert len(set(texts)) == count
+    got = quality_rules(make_docs(texts)).where("size(dropped_lines) > 0").collect()
+    assert {r.doc_id for r in got} == {i for i in range(count) if i % 50 in (1, 2, 3)}
+    assert all(r.dropped_lines == [line_hash(goes.encode())] for r in got)
+
+
 def test_lines_of_html():
     page = """<!DOCTYPE html><title>T &amp; t</title><style>p{x:1}</style><script>var a="</p>";</script>
     <p class="a">One <b>bold</b>\n word<br>two</p><!-- no --><ul><li>x<li> 1 &lt; 2 </ul><script>open"""
