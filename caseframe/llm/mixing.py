@@ -1,6 +1,7 @@
 """Mix sources to target weights in blocks of a fixed number of words.
 
-Each source's documents form one stream, cut into blocks.  A multinomial draw spreads a
+Each source's documents form one stream, cut into blocks.  Small sources have shorter blocks, so that they meet their
+targets too.  A multinomial draw spreads a
 source's share of the mix over the output shards; a pseudorandom permutation of the block
 numbers says which block each place gets.  Blocks and places are joined by number.
 """
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from caseframe.llm.tables import numbered, stored
 from caseframe.operators.scan import prefix_scan
 
+#: A source is cut into no fewer blocks, if it has as many words.
+SMALLEST_PARTS = 128
 #: Documents whose running word count one task sums.
 CHUNK_DOCS = 1 << 14
 
@@ -128,28 +131,30 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
     plan = []
     for number, (total, goal) in enumerate(zip(totals, goals)):
-        size, blocks = total["size"], -(-total["size"] // block_words)
+        size = total["size"]
+        step = min(block_words, max(1, size // SMALLEST_PARTS))
+        blocks = -(-size // step)
         turns = int(goal // size) if size else 0
-        slots = min(most * blocks, turns * blocks + round((goal - turns * size) / block_words))
-        plan.append((number, total.source, size, goal, blocks, slots))
+        slots = min(most * blocks, turns * blocks + round((goal - turns * size) / step))
+        plan.append((number, total.source, size, goal, step, blocks, slots))
     sources = spark.createDataFrame(plan, "source_no long, source string, source_size long, target double, "
-                                          "blocks long, slots long")
+                                          "step long, blocks long, slots long")
 
     bits = max(0, (sum(r["docs"] for r in totals) // CHUNK_DOCS).bit_length())
     known = rows.join(sources, rows["source"].eqNullSafe(sources["source"])).select(
-        "row", "doc_id", "place", "content", "size", "source_no", "source_size", "target")
-    placed = prefix_scan(known.where("size > 0").select("row", "doc_id", "place", "content", "size", "source_no"),
+        "row", "doc_id", "place", "content", "size", "source_no", "source_size", "target", "step")
+    placed = prefix_scan(known.where("size > 0").select("row", "doc_id", "place", "content", "size", "source_no", "step"),
                          ["source_no"], [F.col("place"), F.col("doc_id"), F.col("size"), F.col("content")],
                          [F.shiftright("place", 64 - bits) if bits else F.lit(0)],
                          sums={"before": F.col("size")}, inclusive=False)
-    end, begin = F.col("before") + F.col("size"), F.col("block") * block_words
-    blocks = (placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("before") / block_words),
-                                                              F.floor((end - 1) / block_words))))
+    end, begin = F.col("before") + F.col("size"), F.col("block") * F.col("step")
+    blocks = (placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("before") / F.col("step")),
+                                                              F.floor((end - 1) / F.col("step")))))
               .select("row", "doc_id", "source_no", "block",
                       (F.greatest(begin, F.col("before")) - F.col("before")).alias("start"),
-                      (F.least(begin + block_words, end) - F.greatest(begin, F.col("before"))).alias("words")))
+                      (F.least(begin + F.col("step"), end) - F.greatest(begin, F.col("before"))).alias("words")))
 
-    shards = max(1, -(-sum(p[5] for p in plan) // shard_blocks))
+    shards = max(1, -(-sum(p[-1] for p in plan) // shard_blocks))
     slots = (sources.where("slots > 0").select("source_no", "blocks", "slots")
              .mapInArrow(_spread(shards, seed), "source_no long, blocks long, shard long, first long, count long")
              .repartition("source_no", "shard")

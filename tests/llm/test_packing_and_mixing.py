@@ -110,3 +110,28 @@ def test_mixed_texts_hold_the_words_taken(make_docs, sources):
     for r in rows:
         assert set(r.text.split()) <= set(sources[r.doc_id][0].split()) and r.n_chars == len(r.text)
     assert mix_sources(docs.where("false")).documents.count() == 0
+
+
+def test_many_small_sources_meet_their_targets(make_docs):
+    """300 made-up sources of 70 words each, dealt to several shards."""
+    docs = make_docs([(" ".join(f"w{i}" for i in range(35)), f"s{n // 2:03}") for n in range(600)])
+    mix = mix_sources(docs, shard_blocks=5000)
+    by_source = defaultdict(int)
+    for r in mix.documents.collect():
+        by_source[r.doc_id // 2] += r.taken
+        assert r.taken <= 2 * r.size
+    goals = targets([70] * 300, [3, 1, 2] * 100, 1.5, 2)
+    assert all(abs(by_source[n] - goal) <= 2 for n, goal in enumerate(goals))
+
+
+def test_shards_hold_each_slot_once_in_the_sources_shares(make_docs, sources):
+    mix = mix_sources(make_docs(sources), block_words=8, shard_blocks=100)
+    slots = {(r.source_no, r.slot): r.shard for r in mix.pieces.collect()}
+    pieces = mix.pieces.groupBy("source_no", "slot").agg({"shard": "max", "words": "sum"}).collect()
+    assert len(pieces) == len(slots) and max(slots.values()) >= 3
+    of_shard = defaultdict(int)
+    for (source, _), shard in slots.items():
+        of_shard[shard] += 1
+    assert all(0.6 < n * len(of_shard) / len(slots) < 1.4 for n in of_shard.values())
+    for source in {s for s, _ in slots}:
+        assert sorted(slot for s, slot in slots if s == source) == list(range(sum(s == source for s, _ in slots)))
