@@ -34,10 +34,10 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all web pages, read the archives back, and report each record."""
     path = work_path(spark, f"web-archive-{uuid.uuid4()}")
     chunks = warc.archive_pages(read(spark, tables_dir, "pages"), path)
-    page = F.regexp_extract("record_id", "[0-9-]+$", 0).cast("long")
+    page = F.regexp_extract("record_id", "[0-9-]+$", 0).try_cast("long")  # null for a page without id
     return chunks.where("last").select(
         page.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.regexp_extract("refers_to", "[0-9-]+$", 0).cast("long").alias("refers_to"), (F.col("chunk_no") + 1).alias("chunks"))
+        F.regexp_extract("refers_to", "[0-9-]+$", 0).try_cast("long").alias("refers_to"), (F.col("chunk_no") + 1).alias("chunks"))
 
 
 def site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

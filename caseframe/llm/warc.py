@@ -2,7 +2,7 @@
 
 A payload above ``chunk_bytes`` is stored as a record with continuation segments, as the
 WARC standard provides.  Each record or segment is one row and one gzip member, so neither
-writing nor reading holds more than a chunk of a long payload.
+writing nor reading unpacks more than a chunk of a long payload.
 
 Spark's text writer stores the members, which puts the archives on any storage that Spark
 reaches and survives failed tasks.  It ends each row with a separator: a gzip member's last byte
@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseframe.llm.tables import sent_if_few
+
 LEAST_DATE = "1970-01-01T00:00:00Z"
 CHUNKS = ("record_id string, chunk_no long, last boolean, uri string, record_type string, refers_to string, "
           "payload_bytes long, payload_digest string, chunk binary")
@@ -82,11 +84,12 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = 1 << 20) ->
 
     ``records`` has ``record_id`` (a URI), ``refers_to`` (the record with the same payload, or
     null), ``uri``, ``digest`` (hexadecimal SHA-1 of the payload) and ``payload`` (binary).
-    A record's segments follow each other within one archive.
+    A record's segments follow each other within one archive.  Spark deals the records so that archives have about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of shuffled data, whatever the table's size.
     """
     if not 0 < chunk_bytes <= 8 << 20:
         raise ValueError("chunk_bytes must be from 1 to 8 MiB")
-    members = records.select("record_id", "refers_to", "uri", "digest", "payload").mapInArrow(
+    members = records.select("record_id", "refers_to", "uri", "digest", "payload").hint("rebalance").mapInArrow(
         _records(chunk_bytes), "member binary")
     members.select(F.col("member").cast("string").alias("value")).write.text(path, lineSep="\0")
 
@@ -147,7 +150,7 @@ CHUNK_SCHEMA = pa.schema([
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The chunks of all records in a folder of archives.
+    """The chunks of all records in a folder of archives.  A task holds one archive and unpacks it chunk by chunk.
 
     A row for each ``record_id`` and ``chunk_no`` (from 0), with the payload's part in ``chunk``.
     ``payload_bytes`` and ``payload_digest`` (SHA-1, base32) cover the payload up to and with this
@@ -169,8 +172,8 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0, chunk_bytes
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", F.col("url").alias("uri"), payload.alias("payload"), F.sha1(payload).alias("digest"))
-    same = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
-            .agg(F.max("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+    same = sent_if_few(rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
+                       .agg(F.max("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
     name = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("null")))
     refers = (F.octet_length("payload") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull()
     records = rows.join(same, "digest", "left").select(

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from caseframe.llm.chat import chat_digest, format_chats, read_chats
+from caseframe.llm.queries import page_archive
 from caseframe.llm.warc import archive_pages
 from caseframe.session import shared_dir
 
@@ -67,3 +68,11 @@ def test_archives_read_back(spark, least_bytes):
 def test_empty_table_gives_no_records(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert archive_pages(none, f"{shared_dir(spark)}/archive-{uuid.uuid4()}").count() == 0
+
+
+def test_archive_report_over_files_with_a_page_without_id(spark, tmp_path):
+    rows = [(1, "https://a.example.org/", "<p>x"), (None, None, "<p>y"), (3, "u", None), (4, "u", "<p>x"), (5, "u", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in page_archive(spark, str(tmp_path)).collect()}
+    assert got == {(1, 4, "revisit", 4), (4, 4, "response", None), (None, 4, "response", None), (3, 0, "revisit", 5),
+                   (5, 0, "response", None)}
