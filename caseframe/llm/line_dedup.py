@@ -20,7 +20,9 @@ TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
 
 def html_lines(page: str) -> list[str]:
     """The lines of text a page shows, with single blanks; empty lines are left out."""
-    shown = TAGS.sub("", BREAKS.sub("\0", HIDDEN.sub(" ", page)))
+    seen = HIDDEN.sub(" ", page)
+    end = seen.rfind(">") + 1  # no tag begins after this; looking for its end would take very long on a broken page
+    shown = TAGS.sub("", BREAKS.sub("\0", seen[:end])) + seen[end:]
     return [line for part in shown.split("\0") if (line := " ".join(unescape(part).split()))]
 
 

@@ -105,6 +105,11 @@ def test_lines_of_html():
     assert html_lines(page) == ["T & t", "One bold word", "two", "x", "1 < 2"]
 
 
+def test_a_long_broken_page_takes_no_longer():
+    assert html_lines("<p>x</p>" + "<a" * 500_000) == ["x", "<a" * 500_000]
+    assert html_lines("<a" * 500_000 + ">x") == ["x"]
+
+
 def test_site_lines(spark):
     rows = [(i, f"https://A.example.org:80/{i}", f"<p>Menu</p><p>text {i}</p>") for i in range(8)]
     rows += [(i, "https://b.example.org/", f"<p>Menu</p><p>text {i}</p>") for i in range(8, 11)]
