@@ -168,4 +168,5 @@ def without_lines(text: Column, dropped: Column) -> Column:
             out.append(value)
         return pa.array(out, pa.string())
 
-    return F.when(F.size(dropped) > 0, strip(text, dropped)).otherwise(text)
+    changed = F.size(dropped) > 0
+    return F.when(changed, strip(F.when(changed, text), dropped)).otherwise(text)  # other texts needn't go to Python
