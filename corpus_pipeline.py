@@ -6,6 +6,8 @@ Each stage gets what the one before has kept.  All but the last return the colum
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,21 @@ from caseframe.llm.tables import numbered, sent_if_few, stored
 from caseframe.session import work_path
 
 
+#: Rows sent to Python at a time: documents can be long, and all columns of a batch are held at once.
+BATCH_ROWS = 1000
+
+
+def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage, with the session set to smaller batches: a stage's result is computed after it has returned."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_in_small_batches
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules reject, and their host's frequent lines from the others."""
     rows = numbered(docs)
@@ -30,6 +47,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@_in_small_batches
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those with the same text: the one with the largest id."""
     rows = numbered(docs)
@@ -38,6 +56,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _one_of_each(rows, groups, F.max(F.struct("doc_id", "_row")))
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
     rows = numbered(docs)
@@ -59,11 +78,13 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, choice: Column) -> DataFram
     return rows.join(dropped, "_row", "left_anti").drop("_row")
 
 
+@_in_small_batches
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut or repeat documents so that each source has its weight."""
     return mixed_documents(docs).select(docs.columns)
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into token sequences."""
     return pack_documents(docs, tokenizer_json())
