@@ -94,8 +94,8 @@ class WordTokens:
     and only new words are encoded.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED):
+        self.tokenizer, self.remembered = tokenizer, remembered
         vocabulary = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -159,7 +159,7 @@ class WordTokens:
         words = list(chain.from_iterable(split))
         numbers = self.find(words)
         if (numbers < 0).any():
-            if len(self.number) > REMEMBERED:
+            if len(self.number) > self.remembered:
                 self.forget()
                 numbers[:] = -1
             fresh = np.flatnonzero(numbers < 0)
@@ -181,8 +181,8 @@ class WordTokens:
 
 
 @cache
-def _word_tokens(tokenizer: str) -> WordTokens:
-    return WordTokens(Tokenizer.from_str(tokenizer))
+def _word_tokens(tokenizer: str, remembered: int) -> WordTokens:
+    return WordTokens(Tokenizer.from_str(tokenizer), remembered)
 
 
 def fill(docs: list[tuple], sizes: list[int], first: int) -> tuple[pa.RecordBatch, list[tuple]]:
@@ -212,7 +212,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, remembered: int = REMEMBERED) -> DataFrame:
     """Pack all documents into sequences of ``size`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``tokenizer`` is the
@@ -221,7 +221,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFra
     ``start`` and ``length`` within its ids, ``ids`` (little-endian, 4 bytes each), ``doc_tokens``,
     ``sequence_id`` and ``offset`` there.  Pieces fill each sequence without gaps.  What is left
     at the end of a partition goes into sequences whose sizes are powers of two, so none has
-    padding.  Repeated rows and null ids are packed like any other row; an empty table gives none.
+    padding.  ``remembered`` words are kept in each Python worker; fewer take less memory and more time.
+    Repeated rows and null ids are packed like any other row; an empty table gives none.
     """
     cleaned = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     ordered = (cleaned.withColumn("place", curve_key(F.col("text")))
@@ -230,7 +231,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFra
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        words = _word_tokens(tokenizer)
+        words = _word_tokens(tokenizer, remembered)
         first = TaskContext.get().partitionId() << 40
         rest: list[tuple] = []  # documents, or their ends, that don't fill a sequence yet
         for batch in batches:
