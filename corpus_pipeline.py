@@ -87,7 +87,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 @_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into token sequences."""
-    return pack_documents(docs, tokenizer_json())
+    return pack_documents(docs, tokenizer_json(), remembered=300_000)  # earlier stages hold memory too
 
 
 STAGES = [
