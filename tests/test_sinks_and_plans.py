@@ -128,3 +128,11 @@ def test_snapshot_plan_has_no_product_or_python(spark, sf001):
 def test_unfinished_runs_of_a_pod_are_not_sorted_in_one_task(spark, sf001):
     plan = jobs.unfinished_runs_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "lead(" not in plan
+
+
+def test_json_report_round_trip_and_replace(spark, sf001):
+    out = f"{_tmp()}/report"
+    found = jobs.suspect_trails_job(spark, sf001)
+    sinks.report_export(found.limit(3), out, "json")
+    sinks.report_export(found, out, "json")
+    assert sorted(spark.read.schema(found.schema).json(out).collect(), key=str) == sorted(found.collect(), key=str)
