@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from caseframe.functions.columns import sentinel_ts
-from caseframe.operators import caseload, derive, filters, histograms, history, joins, logs, lookups, reconcile, roles, rollup
-from caseframe.operators import stats
+from caseframe.operators import caseload, derive, digests, filters, histograms, history, joins, logs, lookups
+from caseframe.operators import reconcile, roles, rollup, stats
 from caseframe.operators import trail_match as tm
 from caseframe.plans import snapshot as snap
 from caseframe.session import work_path
@@ -328,6 +328,13 @@ def replica_sync_job(spark: SparkSession, tables_dir: str, target: str | None =
     return reconcile.sync_changes(t.entity, t.replica, "tinsid")
 
 
+def replica_digest_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changes that the replica needs, comparing only the entities of key ranges whose digests differ."""
+    t = _t(spark, tables_dir)
+    columns = [c for c in t.entity.columns if c != "tinsid"]
+    return reconcile.sync_changes(*digests.differing_parts(t.entity, t.replica, ["tinsid"], columns), "tinsid")
+
+
 def table_minus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct entity rows over the replica columns that the replica lacks."""
     t = _t(spark, tables_dir)

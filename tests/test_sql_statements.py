@@ -85,6 +85,7 @@ CASES = [
     ("recurring_errors", jobs.recurring_errors_job, logs.RECURRING_ERRORS_SQL, False),
     ("overdue_balances", jobs.overdue_balances_job, caseload.OVERDUE_BALANCES_SQL, False),
     ("activity_holder", jobs.activity_holder_job, caseload.ACTIVITY_HOLDER_SQL, False),
+    ("replica_digest_diff", jobs.replica_digest_diff_job, reconcile.REPLICA_SYNC_SQL, False),
     ("suspect_trail_export", jobs.suspect_trail_export_job, tm.SUSPECT_TRAILS_SQL, False),
 ]
 
