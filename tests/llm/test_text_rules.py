@@ -2,10 +2,12 @@
 
 import random
 import re
+from importlib.resources import files
 
+import numpy as np
 import pytest
 
-from caseframe.llm.licenses import NOTICES, scan_licenses
+from caseframe.llm.licenses import NOTICES, WHOLE_TEXTS, align, scan_licenses
 from caseframe.llm.line_dedup import drop_site_lines, html_lines
 from caseframe.llm.quality import line_hash, measure, quality_rules, without_lines
 from caseframe.llm.toxicity import toxic_documents
@@ -129,24 +131,56 @@ def test_lines_of_an_error_page_at_many_addresses(spark):
     assert {r.page_id: r.text for r in got} == {i: "" if i < 12 else f"text {i}" for i in range(30)}
 
 
-def test_licenses(make_docs, odd_texts):
+def test_license_notices_with_any_one_word_changed(make_docs, odd_texts):
+    """Each standard notice as it is, and with each word changed that doesn't tell the license."""
     rng = random.Random(8)
     texts, want = [], []
-    for name, notice in NOTICES.items():
-        for changed in (False, True):
-            words = notice.split()
-            if changed and len(words) >= 10:
-                words[len(words) // 2] = "other"
-            before = prose(rng, rng.randrange(40))
-            texts.append(f"{before}\n{' '.join(words).upper() if changed else notice}\n{prose(rng, 30)}")
-            want.append((name, len(before.encode()) + 1))
-    got = scan_licenses(make_docs(texts + odd_texts)).collect()
-    assert {(r.doc_id, r.license, r.start_byte) for r in got} >= {(i, *w) for i, w in enumerate(want)}
-    assert all(r.coverage >= 0.8 and r.doc_id < len(texts) for r in got)
+    for name, notice in NOTICES:
+        words, inside = notice.split(), False
+        variants = [words]
+        for i, word in enumerate(words):
+            inside = inside or "[" in word
+            if not inside and len(re.findall(r"[0-9A-Za-z]+", notice)) >= 5:
+                variants.append([*words[:i], "other", *words[i + 1:]])
+            inside = inside and "]" not in word
+        for changed in variants:
+            texts.append(f"{prose(rng, 9)}\n{' '.join(changed).replace('[', '').replace(']', '')}\n{prose(rng, 30)}")
+            want.append(name)
+    docs = make_docs(texts + odd_texts)
+    got = scan_licenses(docs).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(want))
     for r in got:
-        found = texts[r.doc_id].encode()[r.start_byte:r.end_byte].decode().lower()
-        if r.coverage == 1:
-            assert re.findall(r"\w+", found) == re.findall(r"\w+", NOTICES[r.license].lower())
+        found = texts[r.doc_id].encode()[r.start_byte:r.end_byte].decode()
+        assert r.coverage >= 0.8 and 9 <= r.start_word <= 10 and len(re.findall(r"[0-9A-Za-z]+", found)) == r.end_word - r.start_word
+    assert scan_licenses(docs.where("false")).count() == 0
+
+
+def test_whole_licenses_and_relatives(make_docs):
+    rng = random.Random(3)
+    texts, want = ["Released under an MIT License", "Some pages are CC BY 4.0, licensed under CC BY 4.0."], ["MIT", "CC-BY-4.0"]
+    for name in WHOLE_TEXTS:
+        words = (files("caseframe.llm") / "license_texts" / f"{name}.txt").read_text("utf-8").split()
+        for at in range(60, len(words), 50):
+            words[at] = prose(rng, rng.randrange(3))  # a word is missing, changed or split in two
+        texts.append(f"{prose(rng, 50)}\n{' '.join(words)}\n{prose(rng, 50)}")
+        want.append(name)
+    got = scan_licenses(make_docs(texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(want))
+    assert all(r.coverage > 0.95 and r.start_word == 50 for r in got if r.doc_id > 1)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_alignment_equals_a_direct_one(seed):
+    rng = random.Random(seed)
+    one, other = ([rng.randrange(1, 5) for _ in range(rng.randrange(1, 12))] for _ in range(2))
+    table = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+    for i, a in enumerate(one):
+        for j, b in enumerate(other):
+            table[i + 1][j + 1] = max(table[i][j] + (a == b), table[i][j + 1], table[i + 1][j])
+    matched, start, end = align(np.array(one, np.uint64), np.array(other, np.uint64), 0, 12)
+    assert matched == table[-1][-1]
+    if matched:
+        assert other[start] in one and other[end - 1] in one and end - start >= matched
 
 
 def test_toxicity_on_held_out_documents(spark, make_docs):
