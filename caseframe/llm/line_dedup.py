@@ -34,9 +34,10 @@ def lines_column(html: Column) -> Column:
     return lines(html)
 
 
-def drop_site_lines(pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 5) -> DataFrame:
-    """Remove lines that more than ``max_ratio`` of their host's pages contain, and at least ``min_pages``.
+def drop_site_lines(pages: DataFrame, max_ratio: float = 0.2) -> DataFrame:
+    """Remove lines that pages of a host share, if more than ``max_ratio`` of its pages contain them.
 
+    A line that only one page contains stays, however few pages the host has.
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  Every page
     counts, also copies: an error page that much of a site's addresses show is boilerplate.
     Returns one row for each input row: ``page_id``, ``host``, ``n_lines``, ``n_dropped``
@@ -50,7 +51,7 @@ def drop_site_lines(pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 5
     totals = read.groupBy("host").agg(F.count("*").alias("host_pages"))
     frequent = (read.select("host", F.explode(F.array_distinct("keys")).alias("key"))
                 .groupBy("host", "key").agg(F.count("*").alias("line_pages"))
-                .where(F.col("line_pages") >= min_pages).join(totals, "host")
+                .where(F.col("line_pages") > 1).join(totals, "host")
                 .where(F.col("line_pages") / F.col("host_pages") > max_ratio).select("host", "key"))
     dropped = (read.select("row", "host", F.explode(F.array_distinct("keys")).alias("key"))
                .join(frequent, ["host", "key"], "left_semi")

@@ -115,14 +115,17 @@ def test_a_long_broken_page_takes_no_longer():
 def test_site_lines(spark):
     rows = [(i, f"https://A.example.org:80/{i}", f"<p>Menu</p><p>text {i}</p>") for i in range(8)]
     rows += [(i, "https://b.example.org/", f"<p>Menu</p><p>text {i}</p>") for i in range(8, 11)]
-    rows += [(11, None, None), (12, "nothing", "<p>x"), (None, "https://a.example.org/", "<p>Menu"), (12, "nothing", "<p>x")]
+    rows += [(11, None, None), (12, "nothing", "<p>x"), (None, "https://a.example.org/", "<p>Menu"),
+             (13, "https://c.example.org/", "<p>Menu<p>alone"), (12, "nothing", "<p>x")]
     got = drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")
                           .selectExpr("*", "1 as row", "2 as host"), max_ratio=0.5).collect()
     assert len(got) == len(rows)
     by_id = {r.page_id: r for r in got}
     assert all((by_id[i].text, by_id[i].n_dropped, by_id[i].host) == (f"text {i}", 1, "a.example.org") for i in range(8))
-    assert all(by_id[i].text == f"Menu\ntext {i}" for i in range(8, 11))
-    assert (by_id[11].text, by_id[11].n_lines, by_id[None].text, by_id[12].text) == ("", 0, "", "x")
+    assert all(by_id[i].text == f"text {i}" for i in range(8, 11))  # a small site has a menu too
+    assert (by_id[11].text, by_id[11].n_lines, by_id[None].text) == ("", 0, "")
+    assert (by_id[12].n_lines, by_id[12].text) == (1, "")  # two of three pages without a host
+    assert by_id[13].text == "Menu\nalone"
 
 
 def test_lines_of_an_error_page_at_many_addresses(spark):
