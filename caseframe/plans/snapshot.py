@@ -26,9 +26,9 @@ from caseframe.operators.derive import (
     risk_rank_col, segment_indicator_cols, trail_default_cols,
 )
 from caseframe.operators.filters import assignee_range_filter
-from caseframe.operators.history import assignee_history, latest_trail, resolve_status
+from caseframe.operators.history import assignee_history, assignment_dates, latest_trail, resolve_status
 from caseframe.operators.joins import attach_indicators, attach_latest_trail, attach_module_facts, pyrent_col
-from caseframe.operators.lookups import pick_date, queue_date, queue_pick, status_indicator
+from caseframe.operators.lookups import assignee_picks, picked_date, queue_date, queue_pick, status_indicator
 from caseframe.sources.catalog import spread
 
 
@@ -161,8 +161,8 @@ def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
               orgs: Sequence[str] | None = None) -> DataFrame:
     """The joined snapshot rows before the final projection.
 
-    Activities go through four joins: the history of either assignee, the facts of their
-    entity, and the pick date, which depends on both.  An activity's class, which picks its status
+    Activities go through three joins: what is known of either assignee (history, pick dates), and last the
+    facts of their entity, so that wide rows aren't shuffled.  An activity's class, which picks its status
     and assignment date, comes from the indicator row's ``mft``, not from its own.  ``hierarchy`` =
     (level, value) and ``since`` filter activities early, so that they reach the Parquet scan.
     """
@@ -171,20 +171,24 @@ def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
         a = a.filter(in_hierarchy("roid", *hierarchy))
     if since is not None:
         a = a.filter(F.col("actdt") >= ts_lit(since))
-    history = assignee_history(t.trail)
-    own, other = prefixed(history, "r_"), prefixed(history.drop("status_0", "status_1"), "a_")
+    picks = assignee_picks(a, t.entity, latest_trail(t.trail, payload=["status", "proid"]), answers.pick_date)
+    pair = F.struct("tinsid", "roid").alias("pair")   # equal also where both lack an assignee, who then has picks only
+    known = assignee_history(t.trail).filter(F.col("roid").isNotNull()).unionByName(picks, allowMissingColumns=True)
+    own = prefixed(known.groupBy(pair).agg(F.collect_set("answer").alias("picks"), *[
+        F.max(c).alias(c) for c in ("status_0", "status_1", "assnro_0", "assnro_1")]), "r_")
+    other = prefixed(assignment_dates(t.trail), "a_")
     a = spread(a)
-    j = a.join(own, (a.actsid == own.r_tinsid) & (a.roid == own.r_roid), "left")
-    j = j.join(other, (j.actsid == other.a_tinsid) & (j.aroid == other.a_roid), "left")
+    j = a.join(other, (a.actsid == other.a_tinsid) & (a.aroid == other.a_roid), "left")
+    j = j.join(own, F.struct(F.col("actsid").alias("tinsid"), "roid") == own.r_pair, "left")
     facts = case_facts(t, answers, org, orgs)
     j = j.join(facts, j.actsid == facts.e_tinsid, "inner")
 
     def of_class(name: str) -> Column:
         return F.when(activity_class("c_mft") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
 
-    j = j.withColumns({"status": F.coalesce(of_class("r_status"), F.lit("P")),
-                       "assnro": F.greatest(of_class("r_assnro"), of_class("a_assnro"))})
-    return pick_date(j, answers.pick_date)
+    return j.withColumns({"status": F.coalesce(of_class("r_status"), F.lit("P")),
+                          "assnro": F.greatest(of_class("r_assnro"), of_class("a_assnro")),
+                          "pickdt": picked_date(F.col("r_picks"), F.col("b_status"), F.col("b_proid"))})
 
 
 def case_snapshot(t: CaseTables, answers: FunctionAnswers) -> DataFrame:

@@ -68,3 +68,20 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 def ts(text: str) -> datetime:
     return datetime.fromisoformat(text)
+
+
+def widest_shuffle(df: DataFrame) -> int:
+    """The most columns that any shuffle of the plan carries when no side of a join is small enough to broadcast."""
+    conf, name = df.sparkSession.conf, "spark.sql.autoBroadcastJoinThreshold"
+    usual = conf.get(name)
+    conf.set(name, "-1")
+    try:
+        waiting, widest = [df.select("*")._jdf.queryExecution().executedPlan().initialPlan()], 0
+        while waiting:
+            node = waiting.pop()
+            if node.nodeName() == "Exchange":
+                widest = max(widest, node.output().size())
+            waiting += [node.children().apply(i) for i in range(node.children().size())]
+        return widest
+    finally:
+        conf.set(name, usual)

@@ -9,7 +9,7 @@ from caseframe.operators.history import assignee_history
 from caseframe.plans import snapshot, stored_snapshot
 from caseframe.sources.catalog import Tables
 
-from tests.helpers import frame, ts
+from tests.helpers import frame, ts, widest_shuffle
 
 ME, OTHER = 26133701, 26133702
 
@@ -77,6 +77,10 @@ def test_activities_go_through_four_joins(spark, sf001):
     assert joins(snapshot.case_rows(tables, answers)) - joins(snapshot.case_facts(tables, answers)) == 4
 
 
+def test_whole_snapshot_rows_are_not_shuffled(spark, sf001):
+    assert widest_shuffle(stored_snapshot.snapshot_columns_job(spark, sf001)) < len(snapshot.SNAPSHOT_COLUMNS)
+
+
 def test_history_of_an_assignee_equals_the_single_lookups(spark, sf001, odd):
     from caseframe.operators.history import max_assignment_by_segment, status_by_segment
     for folder in (sf001, odd):
