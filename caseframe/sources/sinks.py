@@ -159,16 +159,16 @@ def refresh_partition(df: DataFrame, target: str, partition_col: str, value: str
 
 def write_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (), sort_cols: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
-    """Write Parquet laid out for skipping: range-partitioned on the partition and sort columns.
+    """Write Parquet laid out for skipping: every file covers a small range of the sort columns within one partition.
 
-    Range partitioning splits a large partition value over many tasks
-    instead of one; sorting within files makes row-group min/max statistics
-    selective for the sort columns.
+    Rows are dealt to tasks by ranges of the sort columns alone.  That splits a large partition value over
+    many tasks, and rows that differ in their partition only stay together, so that the shuffle packs
+    them well.  Sorting within files makes row-group min/max statistics selective too.
     """
     keys = [*partition_cols, *sort_cols]
     out = df
     if keys:
-        out = out.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
+        out = out.repartitionByRange(*[F.col(c) for c in sort_cols or keys]).sortWithinPartitions(*keys)
     w = out.write.mode(mode)
     if partition_cols:
         w = w.partitionBy(*partition_cols)

@@ -59,6 +59,21 @@ def test_update_equals_a_full_build(spark, sf001):
     assert sinks.committed_versions(spark, target) == versions
 
 
+def test_rows_that_differ_in_their_partition_only_are_written_by_one_task(spark):
+    target = tempfile.mkdtemp(prefix="caseframe-test-")
+    rows = spark.range(4000).select((F.col("id") % 4).alias("org"), F.expr("id div 4").alias("roid"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")   # else so few rows are written by one task
+    try:
+        sinks.write_table(rows, f"{target}/table", ["org"], ["roid"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    task = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1)
+    stored = spark.read.parquet(f"{target}/table")
+    assert stored.select(task).distinct().count() > 1
+    assert stored.groupBy("roid").agg(F.count_distinct(task).alias("tasks")).where("tasks > 1").count() == 0
+    assert Counter(stored.select("org", "roid").collect()) == Counter(rows.collect())
+
+
 def test_cutover_check_equals_a_comparison_of_each_set(spark, sf001):
     """Each set's legacy view and snapshot slice, built alone and compared in Python."""
     snap = stored_snapshot.snap
