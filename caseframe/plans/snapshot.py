@@ -388,7 +388,8 @@ def cutover_value_check(legacy: CaseTables, current: CaseTables, answers: Functi
 
     The legacy view of all sets is one plan over ``legacy``, the snapshot one over ``current``.  Returns ``set_id``, ``column``,
     ``keys`` (distinct keys on both sides), ``differing`` (those whose sets of distinct values differ) and ``passed``.
-    NULL is a value like any other, also in keys.  Rows are reduced to distinct values before they are shuffled.
+    NULL is a value like any other, also in keys.  Rows are shuffled by their key before they are grouped: a row takes
+    far less room than the sets of values that it starts.
     """
     values = [c for c in SNAPSHOT_COLUMNS if c not in SLICE_KEY]
     branch = F.lit(False)
@@ -404,10 +405,10 @@ def cutover_value_check(legacy: CaseTables, current: CaseTables, answers: Functi
         within = [F.when((F.col(org) == s[1]) & in_hierarchy("roid", s[2], s[3])
                          & (F.col("actdt") >= ts_lit(days_ago(as_of, s[4], whole_days))), F.lit(s[0])) for s in sets]
         rows = rows.withColumn("_sets", F.array_compact(F.array(*within))).filter(F.size("_sets") > 0)
-        return snapshot_columns(rows, "_sets").withColumn("set_id", F.explode("_sets")).drop("_sets").withColumn(
-            "_legacy", F.lit(not whole_days))
+        return snapshot_columns(rows, "_sets").withColumn("_legacy", F.lit(not whole_days))
 
-    both = side(legacy, False, orgs=sorted({s[1] for s in sets})).unionByName(side(current, True))
+    rows = side(legacy, False, orgs=sorted({s[1] for s in sets})).unionByName(side(current, True))
+    both = rows.repartition(*SLICE_KEY).withColumn("set_id", F.explode("_sets")).drop("_sets")
     held = both.groupBy("set_id", *SLICE_KEY).agg(
         F.min("_legacy").alias("_new"), F.max("_legacy").alias("_old"),
         *[F.collect_set(F.when(F.col("_legacy") == old, F.struct(c))).alias(f"{c}_{old}") for c in values for old in (True, False)])

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from caseframe.plans import stored_snapshot
 from caseframe.sources import sinks
 
+from tests.helpers import widest_shuffle
+
 
 def test_one_layout_serves_searches_on_each_column(spark):
     """Made-up rows with a hot assignee; each search matches under a tenth of them."""
@@ -59,6 +61,11 @@ def test_update_equals_a_full_build(spark, sf001):
     assert sinks.committed_versions(spark, target) == versions
 
 
+def test_cutover_check_shuffles_rows_not_sets_of_values(spark, sf001):
+    """A set for each column and side would be about 190 columns."""
+    assert widest_shuffle(stored_snapshot.cutover_value_check_job(spark, sf001)) < 110
+
+
 def test_rows_that_differ_in_their_partition_only_are_written_by_one_task(spark):
     target = tempfile.mkdtemp(prefix="caseframe-test-")
     rows = spark.range(4000).select((F.col("id") % 4).alias("org"), F.expr("id div 4").alias("roid"))
