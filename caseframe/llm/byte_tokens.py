@@ -32,12 +32,16 @@ PLACES = 1 << 18
 REMEMBERED = 1 << 20
 
 
+def read_ranks(ranks: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file with their ranks."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 class Vocabulary:
     """Tokens by rank, read from lines of a token in base64 and its rank; and the pairs that merge."""
 
     def __init__(self, ranks: bytes):
-        self.rank = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.token = {rank: token for token, rank in self.rank.items()}
+        self.rank = read_ranks(ranks)
         self.byte = np.array([self.rank[bytes([b])] for b in range(256)], np.int64)
         find = self.rank.get
         pairs = [(left << 32 | right, rank) for token, rank in self.rank.items() for cut in range(1, len(token))
@@ -193,6 +197,12 @@ def _piece_tokens(ranks: bytes, pattern: str) -> PieceTokens:
     return PieceTokens(ranks, pattern)
 
 
+@cache
+def _token_of_rank(ranks: bytes) -> dict[int, bytes]:
+    """All that decoding needs; the tables for merging would take much more of a worker's memory."""
+    return {rank: token for token, rank in read_ranks(ranks).items()}
+
+
 def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = PIECES) -> DataFrame:
     """Token ids of every document: ``doc_id`` and ``ids``.
 
@@ -219,7 +229,7 @@ def decode_ids(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        token = _piece_tokens(ranks, PIECES).vocabulary.token
+        token = _token_of_rank(ranks)
         return pa.array([None if row is None else b"".join(map(token.__getitem__, row))
                          for row in (lists[i].as_py() for i in range(len(lists)))], pa.binary())
 

@@ -64,3 +64,11 @@ def test_matrix_and_heap_merge_like_the_plain_rule(ranks):
         for piece, row in zip(pieces, merge_rows(rows, vocabulary)):
             want = merged_plainly(piece, vocabulary.rank)
             assert row[row >= 0].tolist() == want == merge_long(piece, vocabulary.rank), piece
+
+
+def test_decoding_needs_the_tokens_only(spark):
+    """Two tokens, from which no text could be merged."""
+    ranks = b"aGk= 0\nIQ== 1"
+    rows = spark.createDataFrame([([0, 1, 1],), ([],), (None,)], "ids array<int>")
+    got = [r.text for r in rows.select(decode_ids(F.col("ids"), ranks).alias("text")).collect()]
+    assert [None if text is None else bytes(text) for text in got] == [b"hi!!", b"", None]
