@@ -197,12 +197,6 @@ def _piece_tokens(ranks: bytes, pattern: str) -> PieceTokens:
     return PieceTokens(ranks, pattern)
 
 
-@cache
-def _token_of_rank(ranks: bytes) -> dict[int, bytes]:
-    """All that decoding needs; the tables for merging would take much more of a worker's memory."""
-    return {rank: token for token, rank in read_ranks(ranks).items()}
-
-
 def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = PIECES) -> DataFrame:
     """Token ids of every document: ``doc_id`` and ``ids``.
 
@@ -225,12 +219,12 @@ def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = PIECES) -> DataFr
 
 
 def decode_ids(ids: Column, ranks: bytes) -> Column:
-    """The bytes that token ids stand for; null gives null."""
+    """The bytes that token ids stand for; null gives null, and an unknown id ends the job.
 
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        token = _token_of_rank(ranks)
-        return pa.array([None if row is None else b"".join(map(token.__getitem__, row))
-                         for row in (lists[i].as_py() for i in range(len(lists)))], pa.binary())
-
-    return decode(ids)
+    Tokens are looked up in hex by Spark itself, so decoding takes no Python worker with tables of its own.
+    """
+    token_of = {rank: token.hex() for token, rank in read_ranks(ranks).items()}
+    unknown = "?"   # no hex digit
+    tokens = F.split(F.lit(",".join(token_of.get(rank, unknown) for rank in range(max(token_of) + 1))), ",")
+    text = F.unhex(F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), "", unknown))
+    return F.coalesce(text, F.when(ids.isNotNull(), F.raise_error(F.lit("an id is not in the vocabulary"))))

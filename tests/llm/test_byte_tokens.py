@@ -72,3 +72,15 @@ def test_decoding_needs_the_tokens_only(spark):
     rows = spark.createDataFrame([([0, 1, 1],), ([],), (None,)], "ids array<int>")
     got = [r.text for r in rows.select(decode_ids(F.col("ids"), ranks).alias("text")).collect()]
     assert [None if text is None else bytes(text) for text in got] == [b"hi!!", b"", None]
+
+
+def test_decoding_takes_no_python_worker(spark):
+    decoded = spark.range(1).select(decode_ids(F.array(F.col("id").cast("int")), b"aGk= 0").alias("text"))
+    assert "Python" not in decoded._jdf.queryExecution().executedPlan().toString()
+    assert bytes(decoded.first().text) == b"hi"
+
+
+def test_an_unknown_id_ends_the_job(spark):
+    for unknown in (1, 9):   # between known ranks, and beyond them
+        with pytest.raises(Exception, match="not in the vocabulary"):
+            spark.range(1).select(decode_ids(F.array(F.lit(unknown)), b"aGk= 0\nIQ== 2")).collect()
