@@ -225,7 +225,7 @@ def _slice_base(entity: DataFrame, activity: DataFrame, trail: DataFrame) -> Dat
     return resolve_status(j, trail)
 
 
-def _with_trail_in(activity: DataFrame, trail: DataFrame, org: str) -> DataFrame:
+def with_trail_in(activity: DataFrame, trail: DataFrame, org: str) -> DataFrame:
     """Activities whose entity has a trail row in the organisation; only these need a status."""
     there = trail.filter(F.col("org") == org).select(F.col("tinsid").alias("_o_tinsid"))
     return activity.join(there, activity.actsid == there._o_tinsid, "left_semi")
@@ -236,7 +236,7 @@ def activity_status_slice(entity: DataFrame, activity: DataFrame, trail: DataFra
                           as_of: datetime | str = "2024-07-01 00:00:00") -> DataFrame:
     """Activities of one org and hierarchy branch in the last ``days`` whole days, with resolved status."""
     recent = activity.filter(in_hierarchy("roid", level, value) & (F.col("actdt") >= ts_lit(days_ago(as_of, days))))
-    return _slice_base(entity, _with_trail_in(recent, trail, org), trail).select(
+    return _slice_base(entity, with_trail_in(recent, trail, org), trail).select(
         F.col("actsid").alias("tinsid"), "roid", "aroid", "mft", "period", "actdt", "status",
         F.lit(org).alias("b_org"))
 

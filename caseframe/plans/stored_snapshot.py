@@ -97,10 +97,18 @@ def _ensure_snapshot(spark: SparkSession, tables_dir: str) -> str:
     return target
 
 
-def case_snapshot_refresh_org_job(spark: SparkSession, tables_dir: str, org: str = "CP") -> DataFrame:
-    """Rebuild one organisation's part of the stored snapshot."""
+def case_snapshot_refresh_org_job(spark: SparkSession, tables_dir: str, org: str | None = "CP") -> DataFrame:
+    """Rebuild one organisation's part of the stored snapshot, from the activities of entities with trail there.
+
+    ``None`` names the rows without an organisation.  They may lack any trail, so all activities are read for them.
+    """
     target = _ensure_snapshot(spark, tables_dir)
-    sinks.snapshot_refresh_org(snapshot_columns_job(spark, tables_dir), target, org)
+    t = case_tables(spark, tables_dir)
+    if org is not None:
+        path = f"{target}-work/{uuid.uuid4().hex}/activities"   # stored, since the snapshot reads them more than once
+        snap.with_trail_in(t.activity, t.trail, org).write.parquet(path)
+        t = replace(t, activity=spark.read.schema(t.activity.schema).parquet(path))
+    sinks.snapshot_refresh_org(snap.case_snapshot(t, function_answers(spark, tables_dir)), target, org)
     return sinks.read_versioned(spark, target)
 
 

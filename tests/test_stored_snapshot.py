@@ -104,3 +104,16 @@ def test_cutover_check_equals_a_comparison_of_each_set(spark, sf001):
     got = {(r.set_id, r.column): (r["keys"], r.differing, r.passed)
            for r in stored_snapshot.cutover_value_check_job(spark, sf001).collect()}
     assert got == want and len(want) == 5 * 95 and any(d for _, d, _ in want.values())
+
+
+def test_refresh_of_an_organisation_reads_its_entities_activities_only(spark, sf001):
+    target = stored_snapshot.snapshot_target(spark, sf001)
+    want = Counter(stored_snapshot.snapshot_columns_job(spark, sf001).collect())
+    for org in ("CP", None):
+        got = stored_snapshot.case_snapshot_refresh_org_job(spark, sf001, org).select(*stored_snapshot.snap.SNAPSHOT_COLUMNS)
+        assert Counter(got.collect()) == want
+    t = stored_snapshot.case_tables(spark, sf001)
+    read = spark.read.parquet(f"{target}-work/*/activities")
+    there = t.trail.where("org = 'CP'")
+    assert 0 < read.count() < t.activity.count()
+    assert read.join(there, read.actsid == there.tinsid, "left_anti").count() == 0
