@@ -140,6 +140,10 @@ def snapshot_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.files_to_read(sinks.read_versioned(spark, target), SEARCHES)
 
 
+#: So many changed entities are sent to every task (8 bytes each), so that the rows of the others stay where they are.
+FEW_ENTITIES = 1_000_000
+
+
 def update_snapshot(target: str, before: snap.CaseTables, now: snap.CaseTables, answers: snap.FunctionAnswers) -> DataFrame:
     """Bring the stored snapshot up to date after entities changed; returns the changes by entity.
 
@@ -168,8 +172,16 @@ def update_snapshot(target: str, before: snap.CaseTables, now: snap.CaseTables,
     more.groupBy("tinsid").agg(F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("removed"),
                                F.sum(F.greatest("_n", F.lit(0))).alias("added")).write.parquet(f"{path}/changes")
     changes = spark.read.parquet(f"{path}/changes")
-    if not changes.isEmpty():
-        sinks.snapshot_refresh(stored.join(affected, "tinsid", "left_anti").select(columns).union(built.select(columns)), target)
+    changed = changes.count()
+    if changed:
+        ids = changes.select("tinsid")
+        few = changed <= FEW_ENTITIES
+        kept = stored.join(F.broadcast(ids) if few else ids, "tinsid", "left_anti").select(columns)
+        new = built.join(ids, "tinsid", "left_semi").select(columns)
+        if few:
+            sinks.snapshot_replace_rows(kept, new, target)
+        else:
+            sinks.snapshot_refresh(kept.union(new), target)
     return changes
 
 

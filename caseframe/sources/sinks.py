@@ -157,6 +157,29 @@ def refresh_partition(df: DataFrame, target: str, partition_col: str, value: str
     return version
 
 
+def replace_rows(kept: DataFrame, new: DataFrame, target: str, partition_cols: Sequence[str],
+                 sort_cols: Sequence[str] = ()) -> str:
+    """Commit a version of stored rows that stay and of new ones, without dealing the stored ones to tasks again.
+
+    ``kept`` is read from the table and filtered without a shuffle.  Each of its files is rewritten by a task of its own, so
+    that it covers no more of the sort columns than before.  The new rows get files beside them; a full write joins
+    these again.
+    """
+    spark, version = kept.sparkSession, _new_version()
+    folders = [f"{BUILD}={version}", f"{BUILD}={version}-new"]
+    write_table(new, f"{target}/{VERSIONS}/{folders[1]}", partition_cols, sort_cols)
+    cost = "spark.sql.files.openCostInBytes"   # as much as a task may read: no two files share a task
+    usual = spark.conf.get(cost)
+    spark.conf.set(cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        (kept.sortWithinPartitions(*partition_cols, *sort_cols).write.partitionBy(*partition_cols)
+         .parquet(f"{target}/{VERSIONS}/{folders[0]}"))
+    finally:
+        spark.conf.set(cost, usual)
+    _commit(spark, target, version, folders)
+    return version
+
+
 def write_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (), sort_cols: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
     """Write Parquet laid out for skipping: every file covers a small range of the sort columns within one partition.
@@ -216,6 +239,11 @@ def snapshot_refresh(df: DataFrame, target: str) -> str:
     return write_versioned(df, target, [SNAPSHOT_PARTITION], SNAPSHOT_SORT)
 
 
+def snapshot_replace_rows(kept: DataFrame, new: DataFrame, target: str) -> str:
+    """Store a snapshot of rows that stay and of new ones; see :func:`replace_rows`."""
+    return replace_rows(kept, new, target, [SNAPSHOT_PARTITION], SNAPSHOT_SORT)
+
+
 def snapshot_refresh_org(df: DataFrame, target: str, org: str | None) -> str:
     """Replace one organisation's rows of the stored snapshot by those in ``df``; see :func:`refresh_partition`."""
     return refresh_partition(df, target, SNAPSHOT_PARTITION, org, SNAPSHOT_SORT)

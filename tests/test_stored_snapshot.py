@@ -117,3 +117,35 @@ def test_refresh_of_an_organisation_reads_its_entities_activities_only(spark, sf
     there = t.trail.where("org = 'CP'")
     assert 0 < read.count() < t.activity.count()
     assert read.join(there, read.actsid == there.tinsid, "left_anti").count() == 0
+
+
+def test_replacing_rows_leaves_the_others_in_files_of_their_own_range(spark):
+    target = tempfile.mkdtemp(prefix="caseframe-test-")
+    rows = spark.range(4000).select((F.col("id") % 2).alias("org"), F.expr("id div 2").alias("roid"), (F.col("id") % 7).alias("n"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")   # else so few rows are written to one file
+    try:
+        sinks.write_versioned(rows, target, ["org"], ["roid"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+    def ranges(df):
+        found = df.groupBy(F.col("_metadata.file_path"), "org").agg(F.min("roid").alias("low"), F.max("roid").alias("high"))
+        return {(r.org, r.low, r.high) for r in found.collect()}
+
+    stored = sinks.read_versioned(spark, target)
+    before = ranges(stored)
+    new = spark.createDataFrame([(5, 0, 0), (5, 9999, 0)], rows.schema)
+    sinks.replace_rows(stored.where("n <> 3"), new, target, ["org"], ["roid"])
+    after = sinks.read_versioned(spark, target)
+    assert Counter(after.select(*rows.columns).collect()) == Counter(rows.where("n <> 3").union(new).collect())
+    kept = ranges(after.where("org <> 5"))
+    assert len(kept) == len(before) > 2
+    assert all(any(org == o and low <= a and b <= high for o, low, high in before) for org, a, b in kept)
+
+
+def test_update_of_many_entities_equals_a_full_build(spark, sf001, monkeypatch):
+    monkeypatch.setattr(stored_snapshot, "FEW_ENTITIES", 0)
+    assert stored_snapshot.snapshot_update_job(spark, sf001).count() > 0
+    stored = sinks.read_versioned(spark, f"{stored_snapshot.snapshot_target(spark, sf001)}-update")
+    want = stored_snapshot.snapshot_columns_job(spark, sf001)
+    assert Counter(stored.select(*want.columns).collect()) == Counter(want.collect())
