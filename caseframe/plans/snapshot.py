@@ -129,15 +129,21 @@ def snapshot_columns(df: DataFrame, *more: str) -> DataFrame:
 
 # Entity columns the lookups use; the rest are attached after them.
 JOIN_ENTITY_COLUMNS = ("tinsid", "tin", "tinfs", "tintt", "assncff", "city")
+# What the snapshot shows of an entity's organisations, from the lookups and the latest trail.
+FOLDED_COLUMNS = ("e_city", "e_assncff", "c_mft", "ind_941", "cnt_941", "cnt_941_14", "tdi_cnt_941", "bal_941", "bal_941_14",
+                  "selcode", "max_due", "statind", "assnque", "qpickind",
+                  *[f"b_{c}" for c in ("org", "status", "segind", "assnro", "closedt", "proid", "naicscd", "tdacnt", "tdicnt",
+                                       "fldhrs", "emphrs", "hrs", *TRAIL_PASS_THROUGH)])
 
 
 def case_facts(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
-               orgs: Sequence[str] | None = None) -> DataFrame:
+               orgs: Sequence[str] | None = None, fold: bool = False) -> DataFrame:
     """All that doesn't depend on an activity: a row per entity, indicator row and organisation with trail.
 
     ``org`` filters the trail before the outer join (legacy form).  ``orgs`` gives the legacy form for several
     organisations at once: a row for each, named in ``for_org``, with or without trail there.  The lookups run on narrow rows;
-    the entity's display columns are attached by a last join on its unique key.
+    the entity's display columns are attached by a last join on its unique key.  ``fold`` gives a row per entity, with
+    ``FOLDED_COLUMNS`` of all its rows as the list ``folded``.
     """
     f = prefixed(t.entity.select(*JOIN_ENTITY_COLUMNS), "e_")
     f = attach_indicators(f, t.indicators, key="e_tinsid", tinfs_col="e_tinfs")
@@ -151,6 +157,8 @@ def case_facts(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
     f = status_indicator(f, answers.status_indicator, key="e_tinsid")
     f = queue_date(f, answers.queue_date)
     f = queue_pick(f, answers.intl_pick, answers.queue_pick)
+    if fold:
+        f = f.groupBy("e_tinsid").agg(F.collect_list(F.struct(*FOLDED_COLUMNS)).alias("folded"))
     shown = t.entity.select(F.col("tinsid").alias("_shown_tinsid"),
                             *[F.col(c).alias(f"e_{c}") for c in t.entity.columns if c not in JOIN_ENTITY_COLUMNS])
     return f.join(shown, f.e_tinsid == shown._shown_tinsid, "inner").drop("_shown_tinsid")
@@ -158,8 +166,8 @@ def case_facts(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
 
 def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
               hierarchy: tuple[int, int] | None = None, since: datetime | None = None,
-              orgs: Sequence[str] | None = None) -> DataFrame:
-    """The joined snapshot rows before the final projection.
+              orgs: Sequence[str] | None = None, fold: bool = False) -> DataFrame:
+    """The joined snapshot rows before the final projection; with ``fold`` a row per activity, for :func:`unfolded`.
 
     Activities go through three joins: what is known of either assignee (history, pick dates), and last the
     facts of their entity, so that wide rows aren't shuffled.  An activity's class, which picks its status
@@ -180,9 +188,13 @@ def case_rows(t: CaseTables, answers: FunctionAnswers, org: str | None = None,
     a = spread(a)
     j = a.join(other, (a.actsid == other.a_tinsid) & (a.aroid == other.a_roid), "left")
     j = j.join(own, F.struct(F.col("actsid").alias("tinsid"), "roid") == own.r_pair, "left")
-    facts = case_facts(t, answers, org, orgs)
+    facts = case_facts(t, answers, org, orgs, fold)
     j = j.join(facts, j.actsid == facts.e_tinsid, "inner")
+    return j if fold else _with_class(j)
 
+
+def _with_class(j: DataFrame) -> DataFrame:
+    """Adds what depends on both the activity and its entity's facts: status, assignment date and pick date."""
     def of_class(name: str) -> Column:
         return F.when(activity_class("c_mft") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
 
@@ -196,6 +208,19 @@ def case_snapshot(t: CaseTables, answers: FunctionAnswers) -> DataFrame:
     return snapshot_columns(case_rows(t, answers))
 
 
+def folded_snapshot(t: CaseTables, answers: FunctionAnswers) -> DataFrame:
+    """The snapshot with one row per activity, which holds its organisations as a list.
+
+    For shuffles: an activity and its entity travel once, not once per organisation.  :func:`unfolded` gives the snapshot.
+    """
+    return case_rows(t, answers, fold=True)
+
+
+def unfolded(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`case_snapshot` from those of :func:`folded_snapshot`, in the same order and without a shuffle."""
+    return snapshot_columns(_with_class(rows.select("*", F.inline("folded")).drop("folded")))
+
+
 def legacy_case_view(t: CaseTables, answers: FunctionAnswers, org: str = "CF", level: int = 1, value: int = 2,
                      days: int = 730, as_of: datetime | str = "2024-07-01 09:30:00") -> DataFrame:
     """The legacy parameterised view: org inside the trail join, hierarchy filter, age from the exact instant."""

@@ -86,7 +86,8 @@ def snapshot_target(spark: SparkSession, tables_dir: str) -> str:
 def case_snapshot_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the snapshot, store it as a new version, and read it back; readers switch at the commit marker."""
     target = snapshot_target(spark, tables_dir)
-    sinks.snapshot_refresh(snapshot_columns_job(spark, tables_dir), target)
+    rows = snap.folded_snapshot(case_tables(spark, tables_dir), function_answers(spark, tables_dir))
+    sinks.snapshot_refresh(rows, target, snap.unfolded)
     return sinks.read_versioned(spark, target)
 
 
@@ -190,7 +191,7 @@ def snapshot_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{snapshot_target(spark, tables_dir)}-update"
     now, answers = case_tables(spark, tables_dir), function_answers(spark, tables_dir)
     before = replace(now, entity=Tables(spark, tables_dir).replica)
-    sinks.snapshot_refresh(snap.case_snapshot(before, answers), target)
+    sinks.snapshot_refresh(snap.folded_snapshot(before, answers), target, snap.unfolded)
     return update_snapshot(target, before, now, answers)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from typing import Sequence
 from urllib.parse import unquote
 
@@ -25,6 +26,7 @@ from caseframe.functions.columns import interleaved, micros_since_epoch
 VERSIONS = "_versions"
 COMMITS = "_commits"
 BUILD = "_build"        # names each build's folder, as a partition column that readers drop
+MOST_OPEN_FILES = 20    # of a task that writes unfolded rows; with more partition values it sorts the rest
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"   # how Spark names the folder of NULL
 
 
@@ -61,26 +63,28 @@ def _commit(spark: SparkSession, target: str, version: str, folders: Sequence[st
 
 
 def write_versioned(df: DataFrame, target: str, partition_cols: Sequence[str] = (),
-                    sort_cols: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of ``target`` and commit it; returns the version id."""
+                    sort_cols: Sequence[str] = (), unfold: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Write ``df`` as a new version of ``target`` and commit it; returns the version id.  ``unfold``: see :func:`write_table`."""
     version = _new_version()
-    write_table(df, f"{target}/{VERSIONS}/{BUILD}={version}", partition_cols, sort_cols)
+    write_table(df, f"{target}/{VERSIONS}/{BUILD}={version}", partition_cols, sort_cols, unfold=unfold)
     _commit(df.sparkSession, target, version, [f"{BUILD}={version}"])
     return version
 
 
-def write_for_search(df: DataFrame, target: str, cols: Sequence[str], files: int | None = None, bits: int = 8) -> str:
+def write_for_search(df: DataFrame, target: str, cols: Sequence[str], files: int | None = None, bits: int = 8,
+                     like: DataFrame | None = None, unfold: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Commit ``df`` as a version of ``target`` in which a filter on any one of ``cols`` reads few files.
 
     Each column is cut into parts of about equal size, at bounds from a sketch.  Rows are ordered by the bits of
     their parts' numbers, taken from the columns in turn, so every file covers a small range of each column.
     Numbers and timestamps will do; rows without a value are in the first part.  ``files`` is their least number (default:
-    that of shuffle partitions, at least 64).
+    that of shuffle partitions, at least 64).  ``like`` has values spread like those of ``df``, for the sketch: give it where
+    ``df`` is costly to compute.  ``unfold`` turns the ordered rows into those to store, without a shuffle.
     """
     spark = df.sparkSession
     files = files or max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     numbers = [micros_since_epoch(c) if df.schema[c].dataType.typeName().startswith("timestamp") else F.col(c) for c in cols]
-    cuts = df.select(*[n.cast("double").alias(c) for c, n in zip(cols, numbers)]).approxQuantile(
+    cuts = (df if like is None else like).select(*[n.cast("double").alias(c) for c, n in zip(cols, numbers)]).approxQuantile(
         list(cols), [i / 2**bits for i in range(1, 2**bits)], 2.0 ** -bits / 4)
 
     def part(number: Column, bounds: list[float]) -> Column:
@@ -91,7 +95,8 @@ def write_for_search(df: DataFrame, target: str, cols: Sequence[str], files: int
     parts = [part(number, bounds) for number, bounds in zip(numbers, cuts)]
     version = _new_version()
     ordered = df.withColumn("_place", interleaved(parts, bits)).repartitionByRange(files, "_place", *cols)
-    ordered.sortWithinPartitions("_place", *cols).drop("_place").write.parquet(f"{target}/{VERSIONS}/{BUILD}={version}")
+    ordered = ordered.sortWithinPartitions("_place", *cols).drop("_place")
+    (unfold(ordered) if unfold else ordered).write.parquet(f"{target}/{VERSIONS}/{BUILD}={version}")
     _commit(spark, target, version, [f"{BUILD}={version}"])
     return version
 
@@ -181,21 +186,34 @@ def replace_rows(kept: DataFrame, new: DataFrame, target: str, partition_cols: S
 
 
 def write_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (), sort_cols: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", unfold: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write Parquet laid out for skipping: every file covers a small range of the sort columns within one partition.
 
     Rows are dealt to tasks by ranges of the sort columns alone.  That splits a large partition value over
     many tasks, and rows that differ in their partition only stay together, so that the shuffle packs
     them well.  Sorting within files makes row-group min/max statistics selective too.
+
+    ``unfold`` turns rows, dealt and sorted by the sort columns, into those to store, in the same order.  So what would be
+    many wide rows is shuffled and sorted as few.  Each task then keeps a file open for every partition value
+    that it meets, instead of sorting the wide rows by them.
     """
     keys = [*partition_cols, *sort_cols]
     out = df
-    if keys:
+    if unfold:
+        out = unfold(df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols))
+    elif keys:
         out = out.repartitionByRange(*[F.col(c) for c in sort_cols or keys]).sortWithinPartitions(*keys)
     w = out.write.mode(mode)
     if partition_cols:
         w = w.partitionBy(*partition_cols)
-    w.parquet(path)
+    spark, open_files = df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    usual = spark.conf.get(open_files)
+    if unfold:
+        spark.conf.set(open_files, MOST_OPEN_FILES)
+    try:
+        w.parquet(path)
+    finally:
+        spark.conf.set(open_files, usual)
 
 
 def write_csv_report(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> None:
@@ -234,9 +252,9 @@ def snapshot_layout(df: DataFrame, path: str, partition_cols: Sequence[str] = (S
     write_table(df, path, partition_cols, sort_cols)
 
 
-def snapshot_refresh(df: DataFrame, target: str) -> str:
+def snapshot_refresh(df: DataFrame, target: str, unfold: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Replace the stored snapshot with ``df``; readers see the old or the new version, never a mix."""
-    return write_versioned(df, target, [SNAPSHOT_PARTITION], SNAPSHOT_SORT)
+    return write_versioned(df, target, [SNAPSHOT_PARTITION], SNAPSHOT_SORT, unfold)
 
 
 def snapshot_replace_rows(kept: DataFrame, new: DataFrame, target: str) -> str:

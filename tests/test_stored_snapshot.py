@@ -149,3 +149,15 @@ def test_update_of_many_entities_equals_a_full_build(spark, sf001, monkeypatch):
     stored = sinks.read_versioned(spark, f"{stored_snapshot.snapshot_target(spark, sf001)}-update")
     want = stored_snapshot.snapshot_columns_job(spark, sf001)
     assert Counter(stored.select(*want.columns).collect()) == Counter(want.collect())
+
+
+def test_unfolded_rows_are_stored_in_order_in_their_partitions(spark):
+    target = tempfile.mkdtemp(prefix="caseframe-test-")
+    rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("roid"), F.expr("array('CF', 'CP', NULL)").alias("orgs"))
+    sinks.write_table(rows, f"{target}/table", ["org"], ["roid"], unfold=lambda df: df.select("roid", F.explode("orgs").alias("org")))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    stored = spark.read.parquet(f"{target}/table")
+    assert Counter(stored.collect()) == Counter((i, org) for i in range(1000) for org in ("CF", "CP", None))
+    for file in stored.inputFiles():
+        ids = [r.roid for r in spark.read.parquet(file).collect()]
+        assert ids == sorted(ids)
