@@ -137,7 +137,9 @@ SEARCHES = {
 def snapshot_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the snapshot so that searches by date, assignee or entity alone read few files, and report how few."""
     target = f"{snapshot_target(spark, tables_dir)}-search"
-    sinks.write_for_search(snapshot_columns_job(spark, tables_dir), target, [c for c, _, _ in SEARCHES.values()])
+    t = case_tables(spark, tables_dir)
+    sinks.write_for_search(snap.folded_snapshot(t, function_answers(spark, tables_dir)), target, ["actdt", "roid", "actsid"],
+                           like=t.activity, unfold=snap.unfolded)
     return sinks.files_to_read(sinks.read_versioned(spark, target), SEARCHES)
 
 

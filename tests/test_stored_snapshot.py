@@ -151,6 +151,18 @@ def test_update_of_many_entities_equals_a_full_build(spark, sf001, monkeypatch):
     assert Counter(stored.select(*want.columns).collect()) == Counter(want.collect())
 
 
+def test_activities_are_shuffled_once_not_once_per_organisation(spark, sf001, monkeypatch):
+    """The jobs that lay the snapshot out deal rows of activities to tasks, and store those of all their organisations."""
+    frame, dealt = type(spark.range(1)), []
+    deal = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *by: dealt.append(df.count()) or deal(df, *by))
+    stored = stored_snapshot.case_snapshot_build_job(spark, sf001).select(*stored_snapshot.snap.SNAPSHOT_COLUMNS)
+    stored_snapshot.snapshot_search_job(spark, sf001)
+    want = stored_snapshot.snapshot_columns_job(spark, sf001)
+    assert Counter(stored.collect()) == Counter(want.collect())
+    assert len(dealt) == 2 and 0 < max(dealt) < want.count() / 2
+
+
 def test_unfolded_rows_are_stored_in_order_in_their_partitions(spark):
     target = tempfile.mkdtemp(prefix="caseframe-test-")
     rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("roid"), F.expr("array('CF', 'CP', NULL)").alias("orgs"))
